@@ -55,3 +55,33 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on executors (once per SparkContext).
+
+    Jobs that run Python on executors (``mapInPandas``, ``mapInArrow``,
+    ``applyInPandas``) pickle functions by module reference, so executors need
+    the package itself. It is zipped on the driver and added with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    pkg = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_shipped_packages", set())
+    if pkg in shipped:
+        return
+    root = os.path.dirname(pkg)
+    fd, path = tempfile.mkstemp(prefix=os.path.basename(pkg) + "-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for d, _dirs, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(d, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    shipped.add(pkg)
+    sc._shipped_packages = shipped
