@@ -62,8 +62,22 @@ class PbfError(ValueError):
 
 # ---- framing ---------------------------------------------------------------
 
-def _open(path: str):
-    return open(path.removeprefix("file:"), "rb")
+def open_input(path: str):
+    """Open a file for random-access reading on an executor.
+
+    Local paths (plain or ``file:``) use the OS; any other URI (``hdfs://``,
+    ``s3://`` ...) goes through PyArrow's file systems, so the readers work on
+    the shared storage a cluster uses.
+    """
+    if "://" not in path or path.startswith("file:"):
+        local = path.removeprefix("file:")
+        while local.startswith("//"):
+            local = local[1:]
+        return open(local, "rb")
+    from pyarrow import fs as pafs
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
 
 
 def walk_blocks(path: str):
@@ -71,7 +85,7 @@ def walk_blocks(path: str):
 
     Raises :class:`PbfError` on a truncated file or an oversized header or block.
     """
-    with _open(path) as f:
+    with open_input(path) as f:
         f.seek(0, 2)
         size = f.tell()
         f.seek(0)
@@ -107,7 +121,7 @@ def walk_blocks(path: str):
 
 def read_blob(path: str, offset: int, header_size: int, data_size: int) -> tuple[str, int, bytes]:
     """(codec, raw_size, inflated bytes) of the block at ``offset``."""
-    with _open(path) as f:
+    with open_input(path) as f:
         f.seek(offset + 4 + header_size)
         blob = f.read(data_size)
     codec, raw_size, data = None, None, None
@@ -275,10 +289,33 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> dict[str
 # ---- Spark jobs ------------------------------------------------------------
 
 def file_list(spark: SparkSession, path: str) -> DataFrame:
-    """Paths of the files under ``path`` (a file, folder or glob), without reading them."""
+    """Paths of the files under ``path`` (a file, folder or glob), without reading them.
+
+    Listing is file-system metadata only, done the way Spark's own file index
+    does it (Hadoop ``globStatus`` and ``listStatus``); contents are read later
+    by tasks. Hidden files (``_*``, ``.*``) and checksum files are skipped.
+    """
     ship_package(spark)
-    return (spark.read.format("binaryFile").load(path).select("path")
-            .where(~F.col("path").endswith(".crc")))
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    found = []
+    stack = list(fs.globStatus(hpath) or [])
+    while stack:
+        st = stack.pop()
+        name = st.getPath().getName()
+        if name.startswith(("_", ".")) or name.endswith(".crc"):
+            continue
+        if st.isDirectory():
+            stack.extend(fs.listStatus(st.getPath()))
+        else:
+            found.append((st.getPath().toString(), int(st.getLen())))
+    if not found:
+        raise FileNotFoundError(f"no input files under {path}")
+    found.sort()
+    n = max(1, min(len(found), sc.defaultParallelism))
+    return spark.createDataFrame(found, "path string, size bigint").repartition(n).select("path")
 
 
 def block_index(spark: SparkSession, path: str) -> DataFrame:
@@ -293,8 +330,7 @@ def block_index(spark: SparkSession, path: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["path", "block_no", "offset", "header_size",
                                               "data_size", "type", "error"])
     files = file_list(spark, path)
-    return files.repartition(max(1, spark.sparkContext.defaultParallelism), "path") \
-        .mapInPandas(index, INDEX_SCHEMA)
+    return files.mapInPandas(index, INDEX_SCHEMA)
 
 
 def read_pbf(spark: SparkSession, path: str, entities=KINDS, tagged_only: bool = False,
@@ -364,7 +400,7 @@ def audit_blocks(spark: SparkSession, path: str) -> DataFrame:
             rows = []
             for r in b.itertuples(index=False):
                 reason, codec, raw_size = None, None, None
-                with _open(r.path) as f:
+                with open_input(r.path) as f:
                     f.seek(r.offset + 4 + r.header_size)
                     blob = f.read(r.data_size)
                 for num, _wt, val in pw.fields(blob):

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeframe.sources.pbf import file_list
+from placeframe.sources.pbf import file_list, open_input
 
 DOCUMENT_SUFFIX = "geojson"
 INDEX_SCHEMA = "path string, member string, kind string, data_offset bigint, size bigint"
@@ -37,15 +37,14 @@ def member_index(spark: SparkSession, path: str) -> DataFrame:
         for b in batches:
             rows = []
             for p in b["path"]:
-                with open(p.removeprefix("file:"), "rb") as fh:
+                with open_input(p) as fh:
                     with tarfile.open(fileobj=fh, mode="r:") as tf:
                         for info in tf:
                             rows.append((p, info.name, _kind(info), info.offset_data,
                                          info.size))
             yield pd.DataFrame(rows, columns=["path", "member", "kind", "data_offset", "size"])
     files = file_list(spark, path)
-    return files.repartition(max(1, spark.sparkContext.defaultParallelism), "path") \
-        .mapInPandas(index, INDEX_SCHEMA)
+    return files.mapInPandas(index, INDEX_SCHEMA)
 
 
 def read_members(index: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -54,7 +53,7 @@ def read_members(index: DataFrame, partitions: int | None = None) -> DataFrame:
         for b in batches:
             out = []
             for r in b.itertuples(index=False):
-                with open(r.path.removeprefix("file:"), "rb") as fh:
+                with open_input(r.path) as fh:
                     fh.seek(r.data_offset)
                     out.append(fh.read(r.size))
             yield pd.DataFrame({"path": b["path"], "member": b["member"], "content": out})
