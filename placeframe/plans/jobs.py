@@ -18,6 +18,7 @@ from placeframe.operators import places as P
 from placeframe.operators import regions as R
 from placeframe.operators import styles as S
 from placeframe.operators import wof as W
+from placeframe.operators.arrivals import before_median
 from placeframe.operators.nodes import distinct_nodes, file_support
 from placeframe.operators.quality import key_violations
 from placeframe.operators.refs import relation_member_refs, way_node_refs
@@ -276,6 +277,17 @@ def load_places(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def load_places_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the place table from the nodes that arrived before the median arrival
+    time, then append the later ones; keys already stored are refused."""
+    nodes = read_table(spark, folder, "osm_nodes")
+    files = read_table(spark, folder, "extract_files")
+    early = before_median(nodes)
+    load_osm(spark, nodes.where(early), files, create=True)
+    table, _m = load_osm(spark, nodes.where(~early), files, append=True)
+    return table
+
+
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts observed during one place-table load."""
     _t, m = load_osm(spark, read_table(spark, folder, "osm_nodes"),
@@ -291,6 +303,16 @@ def load_records(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def load_records_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the place-record table from members that arrived before the median
+    arrival time, then append the later ones with ids above the stored maximum."""
+    members = read_table(spark, folder, "wof_members")
+    early = before_median(members)
+    load_wof(spark, members.where(early), create=True)
+    table, _c = load_wof(spark, members.where(~early), append=True)
+    return table
+
+
 def write_then_append(spark: SparkSession, folder: str) -> DataFrame:
     """Write place rows to ``gazetteer.place`` in create mode, append them again, read back."""
     p = places(spark, folder)

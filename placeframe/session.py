@@ -39,6 +39,15 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern`` (a path or glob), by metadata only."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (through Hadoop's file system API)."""
     jvm = spark.sparkContext._jvm
