@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import Row
 
+from placeframe.operators.styles import DEFAULT_STYLE_SPEC
 from placeframe.plans import jobs, reference_sql
 
 JOBS = {
@@ -26,6 +27,14 @@ JOBS = {
     "style_rules": jobs.style_table,
     "wof_quarantine": jobs.member_quarantine,
     "geojson_features": jobs.features,
+    "tag_classify_custom_style": jobs.tag_flags_custom_style,
+    "osm_places_custom_style": jobs.places_custom_style,
+}
+# The style-driven SQL read style 'fine' from the style table; run with the
+# default style under that id, it states the default-style jobs as well.
+DEFAULT_STYLE_JOBS = {
+    "tag_classify_custom_style": jobs.tag_flags,
+    "osm_places_custom_style": jobs.places,
 }
 TABLES = ["osm_nodes", "osm_ways", "osm_relations", "extract_files", "wof_members",
           "style_rules", "region_catalog", "region_requests"]
@@ -80,3 +89,25 @@ def test_job_matches_reference_sql(spark, folder, duck, name):
     assert sum(got.values()) == sum(want.values())
     missing, extra = want - got, got - want
     assert not missing and not extra, (list(missing.items())[:3], list(extra.items())[:3])
+
+
+@pytest.fixture(scope="module")
+def duck_default_style(folder):
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    con.sql(f"CREATE VIEW osm_nodes AS SELECT * FROM '{folder}/osm_nodes.parquet'")
+    con.sql("CREATE TABLE style_rules (style_id VARCHAR, rule_no INT, key_patterns VARCHAR[], "
+            "value_flags STRUCT(value VARCHAR, flags VARCHAR)[])")
+    for i, (keys, values) in enumerate(DEFAULT_STYLE_SPEC):
+        con.execute("INSERT INTO style_rules VALUES ('fine', ?, ?, ?)",
+                    [i, keys, [{"value": v, "flags": f} for v, f in values.items()]])
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(DEFAULT_STYLE_JOBS))
+def test_default_style_jobs_match_reference_sql(spark, folder, duck_default_style, name):
+    got = spark_bag(DEFAULT_STYLE_JOBS[name](spark, folder))
+    want = duck_bag(duck_default_style, reference_sql.text(name))
+    assert sum(got.values()) == sum(want.values())
+    missing, extra = want - got, got - want
+    assert not missing and not extra, (list(missing.items())[:3], list(extra.items())[:3])
