@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,27 @@ def last_wins_map(entries: Column, empty_as_null: bool = True) -> Column:
         F.create_map().cast("map<string,string>"))
 
 
+def add_last_wins_maps(df: DataFrame, entries: dict[str, Column],
+                       empty_as_null: bool = True) -> DataFrame:
+    """Add one last-wins map column per (name, entry-array expression).
+
+    The entry arrays and their de-duplicated forms are each computed in a
+    projection of their own, so every array is built once per row: inlined,
+    the de-duplication would rebuild the array for each of its elements.
+    """
+    tmp = {name: f"_entries_{name}" for name in entries}
+    staged = df.select("*", *[e.alias(tmp[n]) for n, e in entries.items()])
+    rest = [c for c in staged.columns if c not in tmp.values()]
+    kept = staged.select(*rest, *[last_entries(F.col(tmp[n])).alias(tmp[n]) for n in entries])
+
+    def as_map(c: Column) -> Column:
+        m = F.map_from_entries(c)
+        if empty_as_null:
+            return F.when(F.size(c) > 0, m)
+        return F.when(F.size(c) > 0, m).otherwise(F.create_map().cast("map<string,string>"))
+    return kept.select(*rest, *[as_map(F.col(tmp[n])).alias(n) for n in entries])
+
+
 def map_to_json(m: Column) -> Column:
     """JSON object text for a string map; quotes, backslashes and control
     characters are escaped, Unicode is kept, NULL stays NULL."""

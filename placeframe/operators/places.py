@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeframe.functions.coordinates import point_ewkt, scale_coordinate
-from placeframe.functions.maps import last_wins_map
+from placeframe.functions.maps import add_last_wins_maps
 from placeframe.operators import styles as S
 from placeframe.operators.tags import classified_tags
 
@@ -78,21 +78,6 @@ def _entries(ct: Column, bit: int) -> Column:
                        lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value")))
 
 
-def name_map(ct: Column) -> Column:
-    """Tags flagged name, key unchanged, last value winning; NULL when none."""
-    return last_wins_map(_entries(ct, S.NAME))
-
-
-def ref_map(ct: Column) -> Column:
-    """Tags flagged ref; NULL when none."""
-    return last_wins_map(_entries(ct, S.REF))
-
-
-def extratags_map(ct: Column) -> Column:
-    """Tags flagged extra; NULL when none."""
-    return last_wins_map(_entries(ct, S.EXTRA))
-
-
 def address_entries(ct: Column) -> Column:
     """Address entries in tag order; per tag: address, then postcode, then country."""
     def per_tag(x):
@@ -110,11 +95,6 @@ def address_entries(ct: Column) -> Column:
     return F.flatten(F.transform(ct, per_tag))
 
 
-def address_map(ct: Column) -> Column:
-    """Address map; later entries replace earlier ones; NULL when empty."""
-    return last_wins_map(address_entries(ct))
-
-
 def admin_level(tags: Column) -> Column:
     """Last well-formed ``admin_level`` tag as a smallint, else 0 (style-independent)."""
     levels = F.filter(
@@ -201,10 +181,13 @@ def osm_places(nodes: DataFrame, style: S.Style | None = None,
               .select("osm_id",
                       point_ewkt(F.col("lat"), F.col("lon"), axis_order).alias("geometry"),
                       admin_level(F.col("tags")).alias("admin_level"),
-                      name_map(ct).alias("name"),
-                      address_map(ct).alias("address"),
-                      extratags_map(ct).alias("extratags"),
-                      place_classes(ct).alias("_classes")))
+                      place_classes(ct).alias("_classes"),
+                      _entries(ct, S.NAME).alias("_name_entries"),
+                      address_entries(ct).alias("_address_entries"),
+                      _entries(ct, S.EXTRA).alias("_extra_entries")))
+    staged = add_last_wins_maps(staged, {"name": F.col("_name_entries"),
+                                         "address": F.col("_address_entries"),
+                                         "extratags": F.col("_extra_entries")})
     rows = explode_structs(staged, ["osm_id", "geometry", "admin_level", "name", "address",
                                     "extratags"], F.col("_classes"), "class")
     return rows.select("osm_id", F.lit("N").alias("osm_type"), "geometry", "class", "type",
@@ -216,18 +199,16 @@ def place_part(nodes: DataFrame, part: str, style: S.Style | None = None) -> Dat
     class tag (classes). ``part`` names the piece."""
     ct = F.col(CT)
     base = with_classified(nodes.select("osm_id", "tags"), style)
-    if part == "names":
-        return base.select("osm_id", name_map(ct).alias("name"))
-    if part == "refs":
-        return base.select("osm_id", ref_map(ct).alias("refs"))
-    if part == "extratags":
-        return base.select("osm_id", extratags_map(ct).alias("extratags"))
-    if part == "address":
-        return base.select("osm_id", address_map(ct).alias("address"))
-    if part == "postcode":
-        return base.select("osm_id", F.try_element_at(address_map(ct), F.lit("postcode")).alias("postcode"))
-    if part == "country":
-        return base.select("osm_id", F.try_element_at(address_map(ct), F.lit("country")).alias("country"))
+    maps = {"names": ("name", _entries(ct, S.NAME)), "refs": ("refs", _entries(ct, S.REF)),
+            "extratags": ("extratags", _entries(ct, S.EXTRA)),
+            "address": ("address", address_entries(ct))}
+    if part in maps:
+        name, entries = maps[part]
+        return add_last_wins_maps(base.select("osm_id", CT), {name: entries}).select(
+            "osm_id", name)
+    if part in ("postcode", "country"):
+        addr = add_last_wins_maps(base.select("osm_id", CT), {"address": address_entries(ct)})
+        return addr.select("osm_id", F.try_element_at(F.col("address"), F.lit(part)).alias(part))
     if part == "admin_level":
         return nodes.select("osm_id", admin_level(F.col("tags")).alias("admin_level"))
     if part == "main_classes":

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeframe.functions.coordinates import point_ewkt
-from placeframe.functions.maps import last_wins_map
+from placeframe.functions.maps import add_last_wins_maps
 
 DOC_SCHEMA = "id variant, properties map<string,variant>, _corrupt_record string"
 # Strict JSON: no single quotes, NaN, leading zeros or comments.
@@ -142,28 +142,47 @@ def _country_win(p):
     return _winner(p, "country", lambda x: F.coalesce(x["str"] != "", F.lit(False)))
 
 
-def names_map(props: Column, role: str) -> Column:
-    """Language -> first element of the last non-empty name list of that role."""
-    entries = F.transform(F.filter(props, lambda x: (x["role"] == role) & x["name"].isNotNull()),
-                          lambda x: F.struct(x["lang"].alias("key"), x["name"].alias("value")))
-    return last_wins_map(entries, empty_as_null=False)
+def name_entries(props: Column, role: str) -> Column:
+    """(lang, name) entries of the non-empty name lists of one role, in document order."""
+    return F.transform(F.filter(props, lambda x: (x["role"] == role) & x["name"].isNotNull()),
+                       lambda x: F.struct(x["lang"].alias("key"), x["name"].alias("value")))
 
 
-def metadata_map(props: Column) -> Column:
-    """String properties not used elsewhere; role keys after their winner count."""
-    lat, lon, cc = _lat_win(props), _lon_win(props), _country_win(props)
-
-    def after(x, win):
-        return F.coalesce(win.isNotNull() & (x["pos"] > win["pos"]), F.lit(False))
+def metadata_entries(props: Column, lat_pos: Column, lon_pos: Column,
+                     cc_pos: Column) -> Column:
+    """(key, string) entries of properties not used elsewhere: role 'other', or a
+    coordinate or country key after that role's winner (given by its position)."""
+    def after(x, pos):
+        return F.coalesce(pos.isNotNull() & (x["pos"] > pos), F.lit(False))
 
     keep = F.filter(props, lambda x: x["str"].isNotNull() & (
         (x["role"] == "other")
-        | ((x["role"] == "latitude") & after(x, lat))
-        | ((x["role"] == "longitude") & after(x, lon))
-        | ((x["role"] == "country") & after(x, cc))))
-    entries = F.transform(keep, lambda x: F.struct(x["key"].alias("key"),
-                                                   x["str"].alias("value")))
-    return last_wins_map(entries, empty_as_null=False)
+        | ((x["role"] == "latitude") & after(x, lat_pos))
+        | ((x["role"] == "longitude") & after(x, lon_pos))
+        | ((x["role"] == "country") & after(x, cc_pos))))
+    return F.transform(keep, lambda x: F.struct(x["key"].alias("key"), x["str"].alias("value")))
+
+
+def with_winners(d: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, wof_id, the annotated properties and the winning coordinate and
+    country elements (``_lat``, ``_lon``, ``_cc``), each found once per document."""
+    p = F.col("_props")
+    return d.select(*keep, "wof_id", "_props", "_doc", _lat_win(p).alias("_lat"),
+                    _lon_win(p).alias("_lon"), _country_win(p).alias("_cc"))
+
+
+def _map_frame(d: DataFrame, keep: list[str], maps: list[str]) -> DataFrame:
+    """``keep`` plus the requested maps (preferred_names, variant_names, metadata);
+    each map is empty, never NULL, when nothing qualifies."""
+    p = F.col("_props")
+    entries = {
+        "preferred_names": name_entries(p, "preferred_name"),
+        "variant_names": name_entries(p, "variant_name"),
+        "metadata": metadata_entries(p, F.col("_lat.pos"), F.col("_lon.pos"),
+                                     F.col("_cc.pos")),
+    }
+    w = with_winners(d, keep)
+    return add_last_wins_maps(w, {m: entries[m] for m in maps}, empty_as_null=False)
 
 
 def hierarchy_columns(props_map: Column) -> list[Column]:
@@ -202,32 +221,29 @@ def property_roles(docs: DataFrame) -> DataFrame:
             .select("wof_id", "pos", "key", "role", "lang"))
 
 
-def record_columns(layout_latlong: bool = False, metadata: bool = False,
-                   axis_order: str = "lat_lon") -> list[Column]:
-    """The record projection (without ``id``) over a frame from :func:`with_properties`."""
-    p = F.col("_props")
+def record_frame(d: DataFrame, keep: list[str] | None = None, layout_latlong: bool = False,
+                 metadata: bool = False, axis_order: str = "lat_lon") -> DataFrame:
+    """``keep`` plus the record columns (without ``id``) over a frame from
+    :func:`with_properties`."""
+    keep = list(keep or [])
+    maps = ["preferred_names", "variant_names"] + (["metadata"] if metadata else [])
+    m = _map_frame(d, keep, maps)
     levels = dict(zip(HIERARCHY_LEVELS, hierarchy_columns(F.col("_doc.properties"))))
-    lat = _lat_win(p)["num"]
-    lon = _lon_win(p)["num"]
+    lat, lon = F.col("_lat.num"), F.col("_lon.num")
     cols = [F.col("wof_id"), levels["continent_id"], levels["country_id"],
-            F.coalesce(_country_win(p)["str"], F.lit("")).alias("country_code"),
-            levels["county_id"], levels["locality_id"], levels["region_id"],
-            names_map(p, "preferred_name").alias("preferred_names"),
-            names_map(p, "variant_name").alias("variant_names")]
-    if metadata:
-        cols.append(metadata_map(p).alias("metadata"))
+            F.coalesce(F.col("_cc.str"), F.lit("")).alias("country_code"),
+            levels["county_id"], levels["locality_id"], levels["region_id"], *maps]
     if layout_latlong:
         cols += [lat.alias("latitude"), lon.alias("longitude")]
     else:
         cols.append(point_ewkt(lat, lon, axis_order).alias("geometry"))
-    return cols
+    return m.select(*keep, *cols)
 
 
 def wof_records(docs: DataFrame, layout_latlong: bool = False, metadata: bool = False,
                 keep: list[str] | None = None) -> DataFrame:
     """Parsed, valid documents -> records without ``id`` (ids are assigned at write time)."""
-    d = with_properties(docs)
-    return d.select(*(keep or []), *record_columns(layout_latlong, metadata))
+    return record_frame(with_properties(docs), keep, layout_latlong, metadata)
 
 
 def hierarchy(docs: DataFrame) -> DataFrame:
@@ -250,19 +266,17 @@ def country_code(docs: DataFrame) -> DataFrame:
 
 
 def preferred_names(docs: DataFrame) -> DataFrame:
-    d = with_properties(docs)
-    return d.select("wof_id", names_map(F.col("_props"), "preferred_name")
-                    .alias("preferred_names"))
+    return _map_frame(with_properties(docs), [], ["preferred_names"]).select(
+        "wof_id", "preferred_names")
 
 
 def variant_names(docs: DataFrame) -> DataFrame:
-    d = with_properties(docs)
-    return d.select("wof_id", names_map(F.col("_props"), "variant_name").alias("variant_names"))
+    return _map_frame(with_properties(docs), [], ["variant_names"]).select(
+        "wof_id", "variant_names")
 
 
 def metadata(docs: DataFrame) -> DataFrame:
-    d = with_properties(docs)
-    return d.select("wof_id", metadata_map(F.col("_props")).alias("metadata"))
+    return _map_frame(with_properties(docs), [], ["metadata"]).select("wof_id", "metadata")
 
 
 def geojson_features(members: DataFrame) -> DataFrame:
