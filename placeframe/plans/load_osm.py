@@ -1,39 +1,52 @@
 """Load decoded extract nodes into the stored place table.
 
-Plan (one staging job, then two writes that read the staged rows):
+Plan: one staging job with two exchanges, then two writes that scan the
+staged rows.
 
 1. Join nodes with their file's support flag (the file table is broadcast
    after a size check) and drop nodes of files with unsupported required
    features.
-2. Drop repeated deliveries: one row per distinct (osm_id, lat, lon, tags),
-   combined map-side before the shuffle.
-3. Classify into place rows (a narrow projection, no shuffle).
-4. Stage the place rows in the checkpoint folder, so the key check and the
-   two writes do not classify twice, and lineage is cut on shared storage.
-5. Keys (osm_id, osm_type, class) occurring more than once go to the
-   quarantine table; the rest are range-partitioned and sorted by
-   (osm_type, osm_id) and written to the place table.
+2. Drop repeated deliveries: one row per distinct (osm_id, lat, lon, tags).
+   The de-duplication is combined map-side, so a node delivered many times
+   moves at most one row per task (exchange 1, hashed on the content).
+3. Range-partition the distinct nodes by osm_id (exchange 2). Both the place
+   key (osm_id, osm_type, class) and the table layout start with osm_id
+   (osm_type is always 'N'), so everything after this runs inside partitions:
+4. classify into place rows (a narrow projection and generator), count each
+   key's rows with a window over (osm_type, osm_id, class), which needs only
+   a sort inside each partition, and stage the rows with their key count in
+   the checkpoint folder, cutting lineage on shared storage.
+5. Rows whose key occurs once are written to the table, sorted inside each
+   range so Parquet min/max statistics prune id lookups; the others go to
+   the quarantine table.
+
+In append mode, new keys already stored are refused too: the new keys are
+checked against the stored table's key columns (a semi-join that broadcasts
+the new side when it is small, so the stored table is scanned, not shuffled).
 
 Counts of rows read, rejected, repeated, written and quarantined are taken
-with ``observe`` during the writing jobs themselves.
+with ``observe`` during the jobs that do the work.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeframe.operators.nodes import CONTENT, file_support
 from placeframe.operators.places import PLACE_COLUMNS, node_coordinates, osm_places
-from placeframe.operators.quality import PLACE_KEY, duplicate_keys
+from placeframe.operators.quality import PLACE_KEY
 from placeframe.operators.styles import Style
 from placeframe.session import maybe_broadcast, remove_own_folder, scratch_path
-from placeframe.sinks.tables import clustered, table_exists, write_table
+from placeframe.sinks.tables import table_exists, write_table
 
 PLACE_TABLE = "place"
 CLUSTER_COLUMNS = ["osm_type", "osm_id"]
+# Window partition order: the layout columns first, so the window's sort also
+# gives the rows the table's order.
+KEY_ORDER = ["osm_type", "osm_id", "class"]
 
 
 @dataclass
@@ -56,6 +69,21 @@ def accepted_nodes(nodes: DataFrame, files: DataFrame) -> DataFrame:
             .drop("supported"))
 
 
+def by_id_ranges(nodes: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition nodes by osm_id (the partition count defaults to the session's)."""
+    return (nodes.repartitionByRange(partitions, "osm_id") if partitions
+            else nodes.repartitionByRange("osm_id"))
+
+
+def keyed_places(ranged_nodes: DataFrame, style: Style | None = None,
+                 axis_order: str = "lat_lon") -> DataFrame:
+    """Place rows of distinct, osm_id-ranged nodes with ``_n``, the number of rows
+    sharing their key. The key count is a window that runs inside the ranges, and
+    the rows come out sorted by the layout."""
+    places = osm_places(ranged_nodes, style, axis_order)
+    return places.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*KEY_ORDER)))
+
+
 def _stage_places(spark: SparkSession, nodes: DataFrame, files: DataFrame,
                   style: Style | None, axis_order: str) -> tuple[str, dict]:
     obs_in, obs_ok, obs_distinct = Observation(), Observation(), Observation()
@@ -64,11 +92,12 @@ def _stage_places(spark: SparkSession, nodes: DataFrame, files: DataFrame,
         F.sum(F.when(~F.col("_supported"), 1).otherwise(0)).alias("rejected"))
     ok = node_coordinates(flagged.where(F.col("_supported")))
     ok = ok.select(*CONTENT).observe(obs_ok, F.count(F.lit(1)).alias("accepted"))
-    distinct = ok.dropDuplicates(CONTENT).observe(obs_distinct,
-                                                  F.count(F.lit(1)).alias("distinct"))
-    places = osm_places(distinct, style, axis_order)
+    # Observed after the range exchange: the exchange's sampling pass runs the
+    # plan below it a second time, which would count those rows twice.
+    ranged = by_id_ranges(ok.dropDuplicates(CONTENT)).observe(
+        obs_distinct, F.count(F.lit(1)).alias("distinct"))
     path = scratch_path(spark, "place-stage")
-    places.write.mode("errorifexists").parquet(path)
+    keyed_places(ranged, style, axis_order).write.mode("errorifexists").parquet(path)
     read = obs_in.get
     counts = {"rows_read": read.get("read", 0) or 0,
               "rows_rejected": read.get("rejected", 0) or 0,
@@ -77,20 +106,11 @@ def _stage_places(spark: SparkSession, nodes: DataFrame, files: DataFrame,
     return path, counts
 
 
-def _write_checked(spark: SparkSession, staged: DataFrame, refused_keys: DataFrame,
-                   table: str, quarantine_table: str, append: bool,
-                   metrics: LoadMetrics) -> None:
-    refused_keys = refused_keys.withColumn("_refused", F.lit(True))
-    marked = staged.join(refused_keys, PLACE_KEY, "left")
-    good = marked.where(F.col("_refused").isNull()).select(*PLACE_COLUMNS)
-    bad = marked.where(F.col("_refused").isNotNull()).select(*PLACE_COLUMNS)
-    obs_w, obs_q = Observation(), Observation()
-    good = good.observe(obs_w, F.count(F.lit(1)).alias("n"))
-    bad = bad.observe(obs_q, F.count(F.lit(1)).alias("n"))
-    write_table(clustered(good, CLUSTER_COLUMNS), table, create=not append, append=append)
-    write_table(bad, quarantine_table, create=not append, append=append)
-    metrics.places_written = obs_w.get.get("n", 0) or 0
-    metrics.places_quarantined = obs_q.get.get("n", 0) or 0
+def stored_clashes(spark: SparkSession, staged: DataFrame, table: str) -> DataFrame:
+    """Keys of ``staged`` already held by ``table``."""
+    new_keys = staged.select(*PLACE_KEY).distinct()
+    stored = spark.table(table).select(*PLACE_KEY)
+    return stored.join(maybe_broadcast(new_keys), PLACE_KEY, "left_semi").distinct()
 
 
 def load_osm(spark: SparkSession, nodes: DataFrame, files: DataFrame,
@@ -109,16 +129,24 @@ def load_osm(spark: SparkSession, nodes: DataFrame, files: DataFrame,
     metrics.rows_read = counts["rows_read"]
     metrics.rows_rejected = counts["rows_rejected"]
     metrics.rows_repeated = counts["rows_repeated"]
+    appending = append or not create
     try:
         staged = spark.read.parquet(path)
-        refused = duplicate_keys(staged)
-        appending = append or not create
+        refused = F.col("_n") > 1
         if appending and table_exists(spark, table):
-            stored = spark.table(table).select(*PLACE_KEY).distinct()
-            new_keys = staged.select(*PLACE_KEY).distinct()
-            clash = new_keys.join(stored, PLACE_KEY, "left_semi")
-            refused = refused.unionByName(clash).distinct()
-        _write_checked(spark, staged, refused, table, quarantine_table, appending, metrics)
+            clash = stored_clashes(spark, staged, table).withColumn("_stored", F.lit(True))
+            staged = staged.join(maybe_broadcast(clash), PLACE_KEY, "left")
+            refused = refused | F.col("_stored").isNotNull()
+        obs_w, obs_q = Observation(), Observation()
+        good = (staged.where(~refused).select(*PLACE_COLUMNS)
+                .sortWithinPartitions(*CLUSTER_COLUMNS)
+                .observe(obs_w, F.count(F.lit(1)).alias("n")))
+        bad = staged.where(refused).select(*PLACE_COLUMNS).observe(
+            obs_q, F.count(F.lit(1)).alias("n"))
+        write_table(good, table, create=not appending, append=appending)
+        write_table(bad, quarantine_table, create=not appending, append=appending)
+        metrics.places_written = obs_w.get.get("n", 0) or 0
+        metrics.places_quarantined = obs_q.get.get("n", 0) or 0
     finally:
         remove_own_folder(spark, path)
     return spark.table(table), metrics
