@@ -288,6 +288,14 @@ def load_places_append(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def load_places_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the place table from every node file; return the rows it refused
+    (keys held by more than one place row)."""
+    load_osm(spark, read_table(spark, folder, "osm_nodes"),
+             read_table(spark, folder, "extract_files"))
+    return spark.table("place_quarantine")
+
+
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts observed during one place-table load."""
     _t, m = load_osm(spark, read_table(spark, folder, "osm_nodes"),
