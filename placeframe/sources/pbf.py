@@ -50,10 +50,11 @@ HEADER_SCHEMA = ("path string, bbox_left double, bbox_right double, bbox_top dou
 TAG_TYPE = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
 MEMBER_TYPE = pa.list_(pa.struct([("id", pa.int64()), ("kind", pa.string()),
                                   ("role", pa.string())]))
-ENTITY_ARROW = pa.schema([
-    ("path", pa.string()), ("block_no", pa.int32()), ("osm_type", pa.string()),
-    ("osm_id", pa.int64()), ("lat", pa.float64()), ("lon", pa.float64()), ("tags", TAG_TYPE),
-    ("node_ids", pa.list_(pa.int64())), ("members", MEMBER_TYPE), ("dense", pa.bool_())])
+BODY_ARROW = pa.schema([
+    ("osm_type", pa.string()), ("osm_id", pa.int64()), ("lat", pa.float64()),
+    ("lon", pa.float64()), ("tags", TAG_TYPE), ("node_ids", pa.list_(pa.int64())),
+    ("members", MEMBER_TYPE), ("dense", pa.bool_())])
+ENTITY_ARROW = pa.schema([("path", pa.string()), ("block_no", pa.int32()), *BODY_ARROW])
 
 
 class PbfError(ValueError):
@@ -175,8 +176,66 @@ def _tags(strings, keys, vals):
     return [{"key": strings[k], "value": strings[v]} for k, v in zip(keys, vals)]
 
 
-def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> dict[str, list]:
-    """Entities of one PrimitiveBlock as column lists."""
+def dense_tag_lists(kv: np.ndarray | None, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(offsets, key ids, value ids) of the tag lists of ``n`` dense nodes.
+
+    The stream holds each node's key/value string ids followed by a 0. When
+    every 0 sits at a key position (the usual case) the lists are cut with
+    array operations; otherwise (a value referencing string 0, or a stream
+    shorter than the node count) the stream is walked pair by pair. A missing
+    stream gives empty lists.
+    """
+    if kv is None or kv.size == 0:
+        empty = np.zeros(0, dtype=np.int64)
+        return np.zeros(n + 1, dtype=np.int32), empty, empty
+    kv = kv.astype(np.int64)
+    delim = np.flatnonzero(kv == 0)
+    starts = np.concatenate(([0], delim[:-1] + 1))
+    lens = delim - starts
+    if delim.size == n and delim[-1] == kv.size - 1 and not (lens % 2).any():
+        flat = kv[kv != 0]
+        offsets = np.concatenate(([0], np.cumsum(lens // 2))).astype(np.int32)
+        return offsets, flat[0::2], flat[1::2]
+    keys, vals, offsets, pos = [], [], [0], 0
+    for _ in range(n):
+        while pos < kv.size and kv[pos] != 0:
+            keys.append(kv[pos])
+            vals.append(kv[pos + 1])
+            pos += 2
+        pos += 1
+        offsets.append(len(keys))
+    return (np.asarray(offsets, dtype=np.int32), np.asarray(keys, dtype=np.int64),
+            np.asarray(vals, dtype=np.int64))
+
+
+def dense_batch(strings: pa.Array, ids: np.ndarray, lats: np.ndarray, lons: np.ndarray,
+                kv: np.ndarray | None, gran: int, lat_off: int, lon_off: int,
+                tagged_only: bool) -> pa.RecordBatch:
+    """One dense group as an Arrow batch, built column-wise without a per-node loop."""
+    n = ids.size
+    if not (n == lats.size == lons.size):
+        raise PbfError("dense nodes with unequal id and coordinate counts")
+    offsets, keys, vals = dense_tag_lists(kv, n)
+    entries = pa.StructArray.from_arrays(
+        [strings.take(pa.array(keys)), strings.take(pa.array(vals))], names=["key", "value"])
+    tags = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
+    lat = (np.int64(lat_off) + np.int64(gran) * lats).astype(np.float64) * 1e-9
+    lon = (np.int64(lon_off) + np.int64(gran) * lons).astype(np.float64) * 1e-9
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(["N"] * n, pa.string()), pa.array(ids, pa.int64()), pa.array(lat),
+         pa.array(lon), tags.cast(TAG_TYPE), pa.nulls(n, pa.list_(pa.int64())),
+         pa.nulls(n, MEMBER_TYPE), pa.array(np.ones(n, dtype=bool))], schema=BODY_ARROW)
+    if tagged_only:
+        batch = batch.filter(pa.array(np.diff(offsets) > 0))
+    return batch
+
+
+def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.RecordBatch]:
+    """Entities of one PrimitiveBlock as Arrow batches (``BODY_ARROW``).
+
+    Dense node groups, the bulk of real files, are decoded column-wise; plain
+    nodes, ways and relations are collected entity by entity.
+    """
     strings: list[str] = []
     groups = []
     gran, lat_off, lon_off = 100, 0, 0
@@ -192,6 +251,8 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> dict[str
             lat_off = pw.as_int64(val)
         elif num == 20:
             lon_off = pw.as_int64(val)
+    string_array = pa.array(strings, pa.string())
+    batches: list[pa.RecordBatch] = []
     cols = {k: [] for k in ("osm_type", "osm_id", "lat", "lon", "tags", "node_ids", "members",
                             "dense")}
 
@@ -238,21 +299,9 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> dict[str
                     elif n2 == 9:
                         lons = np.cumsum(pw.packed_sint64(v2))
                     elif n2 == 10:
-                        kv = pw.packed_varints(v2).tolist()
-                if not (len(ids) == len(lats) == len(lons)):
-                    raise PbfError("dense nodes with unequal id and coordinate counts")
-                lat_deg = (lat_off + gran * lats).astype(np.float64) * 1e-9
-                lon_deg = (lon_off + gran * lons).astype(np.float64) * 1e-9
-                pos = 0
-                for j in range(len(ids)):
-                    tg = []
-                    if kv is not None:
-                        while pos < len(kv) and kv[pos] != 0:
-                            tg.append({"key": strings[kv[pos]], "value": strings[kv[pos + 1]]})
-                            pos += 2
-                        pos += 1
-                    add("N", int(ids[j]), float(lat_deg[j]), float(lon_deg[j]), tg, None, None,
-                        True)
+                        kv = pw.packed_varints(v2)
+                batches.append(dense_batch(string_array, ids, lats, lons, kv, gran, lat_off,
+                                           lon_off, tagged_only))
             elif num == 3 and "W" in kinds:
                 wid, keys, vals, refs = 0, [], [], []
                 for n2, _w2, v2 in pw.fields(val):
@@ -283,7 +332,9 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> dict[str
                 members = [{"id": m, "kind": KINDS[t], "role": strings[r]}
                            for m, t, r in zip(mids, types, roles)]
                 add("R", rid, None, None, _tags(strings, keys, vals), None, members, None)
-    return cols
+    if cols["osm_id"]:
+        batches.append(pa.RecordBatch.from_pydict(cols, schema=BODY_ARROW))
+    return batches
 
 
 # ---- Spark jobs ------------------------------------------------------------
@@ -358,12 +409,12 @@ def read_pbf(spark: SparkSession, path: str, entities=KINDS, tagged_only: bool =
                 if ty != "OSMData":
                     raise PbfError(f"{p}: block {bn} is {ty}, expected OSMData")
                 _c, _r, raw = read_blob(p, off, hs, ds)
-                cols = decode_block(raw, kinds, tagged_only)
-                m = len(cols["osm_id"])
-                if m:
-                    cols["path"] = [p] * m
-                    cols["block_no"] = [bn] * m
-                    yield pa.RecordBatch.from_pydict(cols, schema=ENTITY_ARROW)
+                for body in decode_block(raw, kinds, tagged_only):
+                    m = body.num_rows
+                    if m:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([p] * m, pa.string()), pa.array([bn] * m, pa.int32()),
+                             *body.columns], schema=ENTITY_ARROW)
 
     return idx.repartition(n).mapInArrow(decode, ENTITY_SCHEMA)
 

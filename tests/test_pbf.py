@@ -3,6 +3,7 @@ import struct
 import tempfile
 import zlib
 
+import numpy as np
 import pytest
 
 from placeframe.sources import pbf as PBF
@@ -112,3 +113,18 @@ def test_headers_and_audit(spark):
     assert reasons[("hist.osm.pbf", 0)].startswith("unsupported required features")
     assert reasons[("ok.osm.pbf", 0)] is None
     assert {r.codec for r in a} == {"raw", "zlib"}
+
+
+def test_dense_tag_lists():
+    # Node 0: (1,2)(3,4); node 1: none; node 2: (5,6).
+    off, k, v = PBF.dense_tag_lists(np.array([1, 2, 3, 4, 0, 0, 5, 6, 0], dtype=np.uint64), 3)
+    assert off.tolist() == [0, 2, 2, 3] and k.tolist() == [1, 3, 5] and v.tolist() == [2, 4, 6]
+    # No tag stream: every list is empty.
+    off, k, v = PBF.dense_tag_lists(None, 2)
+    assert off.tolist() == [0, 0, 0] and k.size == 0
+    # A value referencing string 0 is read as a value, not as the end of the list.
+    off, k, v = PBF.dense_tag_lists(np.array([1, 0, 3, 4, 0, 0], dtype=np.uint64), 2)
+    assert off.tolist() == [0, 2, 2] and k.tolist() == [1, 3] and v.tolist() == [0, 4]
+    # A stream shorter than the node count leaves the last lists empty.
+    off, k, v = PBF.dense_tag_lists(np.array([1, 2, 0], dtype=np.uint64), 3)
+    assert off.tolist() == [0, 1, 1, 1]
