@@ -96,11 +96,13 @@ def integer_or_zero(v: Column) -> Column:
 
 def role_of(key: Column) -> Column:
     n = F.char_length(key)
+    # The cheap suffix test guards each regular expression.
     return (F.when((n >= 9) & key.endswith("atitude"), F.lit("latitude"))
             .when((n >= 10) & key.endswith("ongitude"), F.lit("longitude"))
             .when((n >= 8) & key.endswith("country"), F.lit("country"))
-            .when(key.rlike(PREFERRED_RE), F.lit("preferred_name"))
-            .when(key.rlike(VARIANT_RE), F.lit("variant_name"))
+            .when(key.endswith("_x_preferred") & key.rlike(PREFERRED_RE),
+                  F.lit("preferred_name"))
+            .when(key.endswith("_x_variant") & key.rlike(VARIANT_RE), F.lit("variant_name"))
             .otherwise(F.lit("other")))
 
 
@@ -110,20 +112,30 @@ def lang_of(key: Column, role: Column) -> Column:
 
 
 def properties_array(props: Column) -> Column:
-    """Properties in document order with position, role, language and typed values."""
-    def one(e, i):
-        k, v = e["key"], e["value"]
-        role = role_of(k)
-        num = F.when(is_number(v), F.try_variant_get(v, "$", "double"))
-        s = F.when(vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
-        arr = F.try_variant_get(v, "$", "array<variant>")
+    """Properties in document order with position, role, language and typed values.
+
+    Two passes over the entries: the first finds each value's JSON type and each
+    key's role once, the second derives the typed values from them, so nothing
+    is evaluated twice per property inside the lambdas.
+    """
+    typed = F.transform(F.map_entries(props), lambda e, i: F.struct(
+        i.alias("pos"), e["key"].alias("key"), e["value"].alias("v"),
+        vtype(e["value"]).alias("t"), role_of(e["key"]).alias("role")))
+
+    def one(x):
+        v, t, role = x["v"], x["t"], x["role"]
+        num = F.when(t.isin(NUMBER_TYPES) | t.startswith("DECIMAL"),
+                     F.try_variant_get(v, "$", "double"))
+        s = F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+        is_name = role.isin("preferred_name", "variant_name")
+        arr = F.when(is_name & t.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
         first = F.try_element_at(arr, F.lit(1))
         first_name = F.when(vtype(first) == "STRING",
                             F.try_variant_get(first, "$", "string")).otherwise(F.lit(""))
-        return F.struct(i.alias("pos"), k.alias("key"), role.alias("role"),
-                        lang_of(k, role).alias("lang"), num.alias("num"), s.alias("str"),
-                        F.when(F.size(arr) > 0, first_name).alias("name"))
-    return F.transform(F.map_entries(props), one)
+        return F.struct(x["pos"].alias("pos"), x["key"].alias("key"), role.alias("role"),
+                        lang_of(x["key"], role).alias("lang"), num.alias("num"),
+                        s.alias("str"), F.when(F.size(arr) > 0, first_name).alias("name"))
+    return F.transform(typed, one)
 
 
 def _winner(props: Column, role: str, ok) -> Column:

@@ -307,15 +307,15 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_records(spark: SparkSession, folder: str) -> DataFrame:
     """Create the stored place-record table from every bundle member; return it."""
-    table, _c = load_wof(spark, read_table(spark, folder, "wof_members"))
+    table, _c = load_wof(spark, members_of(spark, folder))
     return table
 
 
 def load_records_append(spark: SparkSession, folder: str) -> DataFrame:
     """Build the place-record table from members that arrived before the median
     arrival time, then append the later ones with ids above the stored maximum."""
-    members = read_table(spark, folder, "wof_members")
-    early = before_median(members)
+    members = members_of(spark, folder)
+    early = before_median(read_table(spark, folder, "wof_members"))
     load_wof(spark, members.where(early), create=True)
     table, _c = load_wof(spark, members.where(~early), append=True)
     return table
