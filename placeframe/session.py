@@ -71,10 +71,13 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     Jobs that run Python on executors (``mapInPandas``, ``mapInArrow``,
     ``applyInPandas``) pickle functions by module reference, so executors need
-    the package itself. It is zipped on the driver and added with ``addPyFile``.
+    the package itself. Where it is not installed on the cluster, it is zipped
+    in memory, written to the shared checkpoint folder and added with
+    ``addPyFile``, which every executor fetches.
     """
+    import hashlib
+    import io
     import os
-    import tempfile
     import zipfile
 
     pkg = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
@@ -83,14 +86,25 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     if pkg in shipped:
         return
     root = os.path.dirname(pkg)
-    fd, path = tempfile.mkstemp(prefix=os.path.basename(pkg) + "-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for d, _dirs, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py"):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for d, _dirs, files in sorted(os.walk(pkg)):
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(d, f)
                     zf.write(full, os.path.relpath(full, root))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/_packages/{digest}/{os.path.basename(pkg)}.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
     sc.addPyFile(path)
     shipped.add(pkg)
     sc._shipped_packages = shipped
