@@ -1,28 +1,28 @@
 """Load decoded extract nodes into the stored place table.
 
-Plan: one staging job with two exchanges, then two writes that scan the
-staged rows.
+Plan: one staging job, a small key count, then two writes.
 
 1. Join nodes with their file's support flag (the file table is broadcast
    after a size check) and drop nodes of files with unsupported required
    features.
 2. Drop repeated deliveries: one row per distinct (osm_id, lat, lon, tags).
    The de-duplication is combined map-side, so a node delivered many times
-   moves at most one row per task (exchange 1, hashed on the content).
-3. Range-partition the distinct nodes by osm_id (exchange 2). Both the place
-   key (osm_id, osm_type, class) and the table layout start with osm_id
-   (osm_type is always 'N'), so everything after this runs inside partitions:
-4. classify into place rows (a narrow projection and generator), count each
-   key's rows with a window over (osm_type, osm_id, class), which needs only
-   a sort inside each partition, and stage the rows with their key count in
-   the checkpoint folder, cutting lineage on shared storage.
-5. Rows whose key occurs once are written to the table, sorted inside each
-   range so Parquet min/max statistics prune id lookups; the others go to
-   the quarantine table.
-
-In append mode, new keys already stored are refused too: the new keys are
-checked against the stored table's key columns (a semi-join that broadcasts
-the new side when it is small, so the stored table is scanned, not shuffled).
+   moves at most one row per task (exchange 1, hashed on the whole content, so
+   even one id with very many versions spreads over tasks).
+3. Classify into place rows (a narrow projection and generator) and stage
+   them in the checkpoint folder, cutting lineage on shared storage.
+4. Count rows per key (osm_id, osm_type, class) over the staged key columns,
+   combined map-side (exchange 2, small rows); keys held more than once, and
+   in append mode keys already stored, are refused. The refused keys are
+   broadcast after a size check; beyond the bound the join shuffles and AQE
+   splits skewed partitions.
+5. Accepted rows hold one row per key, so range-partitioning them by osm_id
+   (exchange 3) cannot concentrate a hot id; each range is sorted, so Parquet
+   min/max statistics prune id lookups. Refused rows go to the quarantine.
+
+In append mode the new keys are checked against the stored table's key columns
+with a semi-join that broadcasts the new side when it is small, so the stored
+table is scanned, not shuffled.
 
 Counts of rows read, rejected, repeated, written and quarantined are taken
 with ``observe`` during the jobs that do the work.
@@ -32,7 +32,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeframe.operators.nodes import CONTENT, file_support
@@ -40,15 +40,10 @@ from placeframe.operators.places import PLACE_COLUMNS, node_coordinates, osm_pla
 from placeframe.operators.quality import PLACE_KEY
 from placeframe.operators.styles import Style
 from placeframe.session import maybe_broadcast, remove_own_folder, scratch_path
-from placeframe.sinks.tables import table_exists, write_table
+from placeframe.sinks.tables import clustered, table_exists, write_table
 
 PLACE_TABLE = "place"
 CLUSTER_COLUMNS = ["osm_type", "osm_id"]
-# Window partition order: the layout columns first, so the window's sort also
-# gives the rows the table's order.
-KEY_ORDER = ["osm_type", "osm_id", "class"]
-
-
 @dataclass
 class LoadMetrics:
     rows_read: int = 0
@@ -69,21 +64,6 @@ def accepted_nodes(nodes: DataFrame, files: DataFrame) -> DataFrame:
             .drop("supported"))
 
 
-def by_id_ranges(nodes: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition nodes by osm_id (the partition count defaults to the session's)."""
-    return (nodes.repartitionByRange(partitions, "osm_id") if partitions
-            else nodes.repartitionByRange("osm_id"))
-
-
-def keyed_places(ranged_nodes: DataFrame, style: Style | None = None,
-                 axis_order: str = "lat_lon") -> DataFrame:
-    """Place rows of distinct, osm_id-ranged nodes with ``_n``, the number of rows
-    sharing their key. The key count is a window that runs inside the ranges, and
-    the rows come out sorted by the layout."""
-    places = osm_places(ranged_nodes, style, axis_order)
-    return places.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*KEY_ORDER)))
-
-
 def _stage_places(spark: SparkSession, nodes: DataFrame, files: DataFrame,
                   style: Style | None, axis_order: str) -> tuple[str, dict]:
     obs_in, obs_ok, obs_distinct = Observation(), Observation(), Observation()
@@ -92,12 +72,10 @@ def _stage_places(spark: SparkSession, nodes: DataFrame, files: DataFrame,
         F.sum(F.when(~F.col("_supported"), 1).otherwise(0)).alias("rejected"))
     ok = node_coordinates(flagged.where(F.col("_supported")))
     ok = ok.select(*CONTENT).observe(obs_ok, F.count(F.lit(1)).alias("accepted"))
-    # Observed after the range exchange: the exchange's sampling pass runs the
-    # plan below it a second time, which would count those rows twice.
-    ranged = by_id_ranges(ok.dropDuplicates(CONTENT)).observe(
-        obs_distinct, F.count(F.lit(1)).alias("distinct"))
+    distinct = ok.dropDuplicates(CONTENT).observe(obs_distinct,
+                                                  F.count(F.lit(1)).alias("distinct"))
     path = scratch_path(spark, "place-stage")
-    keyed_places(ranged, style, axis_order).write.mode("errorifexists").parquet(path)
+    osm_places(distinct, style, axis_order).write.mode("errorifexists").parquet(path)
     read = obs_in.get
     counts = {"rows_read": read.get("read", 0) or 0,
               "rows_rejected": read.get("rejected", 0) or 0,
@@ -132,16 +110,18 @@ def load_osm(spark: SparkSession, nodes: DataFrame, files: DataFrame,
     appending = append or not create
     try:
         staged = spark.read.parquet(path)
-        refused = F.col("_n") > 1
+        refused_keys = (staged.groupBy(*PLACE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") > 1).select(*PLACE_KEY))
         if appending and table_exists(spark, table):
-            clash = stored_clashes(spark, staged, table).withColumn("_stored", F.lit(True))
-            staged = staged.join(maybe_broadcast(clash), PLACE_KEY, "left")
-            refused = refused | F.col("_stored").isNotNull()
+            refused_keys = refused_keys.unionByName(stored_clashes(spark, staged, table))
+        refused_keys = refused_keys.distinct().withColumn("_refused", F.lit(True))
+        marked = staged.join(maybe_broadcast(refused_keys), PLACE_KEY, "left")
+        refused = F.col("_refused").isNotNull()
         obs_w, obs_q = Observation(), Observation()
-        good = (staged.where(~refused).select(*PLACE_COLUMNS)
-                .sortWithinPartitions(*CLUSTER_COLUMNS)
-                .observe(obs_w, F.count(F.lit(1)).alias("n")))
-        bad = staged.where(refused).select(*PLACE_COLUMNS).observe(
+        # Observed after the range exchange, whose sampling pass reads its input again.
+        good = clustered(marked.where(~refused).select(*PLACE_COLUMNS), ["osm_id"],
+                         CLUSTER_COLUMNS).observe(obs_w, F.count(F.lit(1)).alias("n"))
+        bad = marked.where(refused).select(*PLACE_COLUMNS).observe(
             obs_q, F.count(F.lit(1)).alias("n"))
         write_table(good, table, create=not appending, append=appending)
         write_table(bad, quarantine_table, create=not appending, append=appending)
