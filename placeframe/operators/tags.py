@@ -30,8 +30,13 @@ def classified_tags(tags: Column, style: Style) -> Column:
 
 
 def tag_classify(nodes: DataFrame, style: Style) -> DataFrame:
-    """One row per (node row, tag) with the tag's flag bits under ``style``."""
+    """One row per (node row, tag) with the tag's flag bits under ``style``.
+
+    The tags are exploded first, so the style expression runs on plain columns
+    inside whole-stage code generation rather than inside an array lambda.
+    """
     return (nodes
-            .select("osm_id", F.inline_outer(classified_tags(F.col("tags"), style)))
-            .where(F.col("pos").isNotNull())
-            .select("osm_id", "pos", "key", "value", "flags"))
+            .select("osm_id", F.posexplode("tags").alias("pos", "t"))
+            .select("osm_id", "pos", F.col("t.key").alias("key"), F.col("t.value").alias("value"))
+            .select("osm_id", "pos", "key", "value",
+                    classify_column(F.col("key"), F.col("value"), style).alias("flags")))
