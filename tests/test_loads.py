@@ -127,3 +127,17 @@ def test_copy_line_format(spark):
     assert line == ('7|"N"|"SRID=4326;POINT(1.000000 2.000000)"|"shop"|""|0|'
                     '"{""name"":""A \\""B\\""\\nC""}"||')
     assert copy_line([copy_field(F.lit(None).cast("bigint"), "number")]) is not None
+
+
+def test_key_violations(spark):
+    rows = [(1, "N", "g", "shop", "a"), (1, "N", "g", "shop", "b"), (1, "N", "g", "shop", "c"),
+            (2, "N", None, "shop", "a"), (2, "N", None, "shop", "a"), (3, "N", "g", "place", ""),
+            (4, "N", "g", None, "x")]
+    df = spark.createDataFrame(rows, "osm_id bigint, osm_type string, geometry string, "
+                                     "class string, type string")
+    from placeframe.operators.quality import key_violations
+    got = Counter(tuple(r) for r in key_violations(df).collect())
+    assert got == Counter({(1, "N", "shop", "duplicate key", 3): 1,
+                           (2, "N", "shop", "duplicate key", 2): 1,
+                           (2, "N", "shop", "null", 1): 2,
+                           (4, "N", None, "null", 1): 1})
