@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Flag names and their bits, as style files spell them.
@@ -257,10 +257,8 @@ def pattern_check(style_rules: DataFrame) -> DataFrame:
             .select("style_id", "rule_no", F.explode("key_patterns").alias("pattern"))
             .distinct()
             .withColumn("kind", pattern_kind_column(F.col("pattern"))))
-    validity = (pats.groupBy("style_id")
-                .agg(F.bool_and(F.col("kind") != "invalid").alias("style_valid")))
-    return pats.join(validity, "style_id").select(
-        "style_id", "rule_no", "pattern", "kind", "style_valid")
+    valid = F.bool_and(F.col("kind") != "invalid").over(Window.partitionBy("style_id"))
+    return pats.select("style_id", "rule_no", "pattern", "kind", valid.alias("style_valid"))
 
 
 def load_style(style_rules: DataFrame, style_id: str) -> Style:

@@ -163,8 +163,7 @@ def file_headers(spark: SparkSession, folder: str) -> DataFrame:
 
     def deg(c):
         return F.col(c).cast("double") * F.lit(1e-9)
-    sup = file_support(files)
-    return files.join(sup, "file_id").select(
+    return file_support(files, keep=files.columns).select(
         "file_id", "file_name", deg("bbox_left").alias("left"), deg("bbox_right").alias("right"),
         deg("bbox_top").alias("top"), deg("bbox_bottom").alias("bottom"),
         "required_features", "optional_features", "writer", "source", "replication_time",
