@@ -29,8 +29,6 @@ PLACE_COLUMNS = ["osm_id", "osm_type", "geometry", "class", "type", "admin_level
                  "name", "address", "extratags"]
 CT = "_ct"
 
-# Address keys lose one of these leading prefixes.
-ADDRESS_PREFIX_RE = r"^(addr:|is_in:)"
 # A well-formed admin_level value: optional sign, ASCII digits, nothing else.
 ADMIN_LEVEL_RE = r"\A[+-]?[0-9]+\z"
 
@@ -78,12 +76,25 @@ def _entries(ct: Column, bit: int) -> Column:
                        lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value")))
 
 
+def strip_address_prefix(key: Column) -> Column:
+    """The key without one leading ``addr:`` or ``is_in:``."""
+    return (F.when(key.startswith("addr:"), F.substring(key, 6, 1 << 30))
+            .when(key.startswith("is_in:"), F.substring(key, 7, 1 << 30))
+            .otherwise(key))
+
+
 def address_entries(ct: Column) -> Column:
-    """Address entries in tag order; per tag: address, then postcode, then country."""
+    """Address entries in tag order; per tag: address, then postcode, then country.
+
+    Only tags carrying one of the three flags are expanded, so the per-tag
+    candidate arrays are built for address tags alone.
+    """
+    wanted = S.ADDRESS | S.POSTCODE | S.COUNTRY
+
     def per_tag(x):
         k, v, f = x["key"], x["value"], x["flags"]
         cands = F.array(
-            F.struct(F.regexp_replace(k, ADDRESS_PREFIX_RE, "").alias("key"), v.alias("value"),
+            F.struct(strip_address_prefix(k).alias("key"), v.alias("value"),
                      _has(f, S.ADDRESS).alias("ok")),
             F.struct(F.lit("postcode").alias("key"), v.alias("value"),
                      _has(f, S.POSTCODE).alias("ok")),
@@ -92,7 +103,7 @@ def address_entries(ct: Column) -> Column:
         )
         return F.transform(F.filter(cands, lambda e: F.coalesce(e["ok"], F.lit(False))),
                            lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
-    return F.flatten(F.transform(ct, per_tag))
+    return F.flatten(F.transform(F.filter(ct, lambda x: _has(x["flags"], wanted)), per_tag))
 
 
 def admin_level(tags: Column) -> Column:
