@@ -13,9 +13,9 @@ Plan: one staging job, a small key count, then two writes.
    them in the checkpoint folder, cutting lineage on shared storage.
 4. Count rows per key (osm_id, osm_type, class) over the staged key columns,
    combined map-side (exchange 2, small rows); keys held more than once, and
-   in append mode keys already stored, are refused. The refused keys are
-   broadcast after a size check; beyond the bound the join shuffles and AQE
-   splits skewed partitions.
+   in append mode keys already stored, are refused. Adaptive execution
+   broadcasts the refused keys when their measured size is small; beyond that
+   the join shuffles and skewed partitions are split.
 5. Accepted rows hold one row per key, so range-partitioning them by osm_id
    (exchange 3) cannot concentrate a hot id; each range is sorted, so Parquet
    min/max statistics prune id lookups. Refused rows go to the quarantine.
@@ -115,7 +115,10 @@ def load_osm(spark: SparkSession, nodes: DataFrame, files: DataFrame,
         if appending and table_exists(spark, table):
             refused_keys = refused_keys.unionByName(stored_clashes(spark, staged, table))
         refused_keys = refused_keys.distinct().withColumn("_refused", F.lit(True))
-        marked = staged.join(maybe_broadcast(refused_keys), PLACE_KEY, "left")
+        # The refused side is an aggregate: adaptive execution broadcasts it once
+        # its measured size is known to be small, and otherwise keeps a shuffled
+        # join whose skewed partitions it splits.
+        marked = staged.join(refused_keys, PLACE_KEY, "left")
         refused = F.col("_refused").isNotNull()
         obs_w, obs_q = Observation(), Observation()
         # Observed after the range exchange, whose sampling pass reads its input again.
