@@ -173,8 +173,10 @@ def file_headers(spark: SparkSession, folder: str) -> DataFrame:
 # ---- catalog ---------------------------------------------------------------
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned catalog in catalog order (a configuration-sized table)."""
     return R.clean_catalog(read_table(spark, folder, "region_catalog")).select(
-        "position", "region_id", "parent", "name", "country_codes", "pbf_url", "bz2_url")
+        "position", "region_id", "parent", "name", "country_codes", "pbf_url",
+        "bz2_url").orderBy("position")
 
 
 def region_search(spark: SparkSession, folder: str) -> DataFrame:
