@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from placeframe.session import ship_package
 from placeframe.sources import protowire as pw
+from placeframe.sources.listing import list_files
 
 MAX_HEADER = 64 * 1024
 MAX_BLOB = 32 * 1024 * 1024
@@ -342,31 +343,15 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.
 def file_list(spark: SparkSession, path: str) -> DataFrame:
     """Paths of the files under ``path`` (a file, folder or glob), without reading them.
 
-    Listing is file-system metadata only, done the way Spark's own file index
-    does it (Hadoop ``globStatus`` and ``listStatus``); contents are read later
-    by tasks. Hidden files (``_*``, ``.*``) and checksum files are skipped.
+    Listing is file-system metadata only (:mod:`placeframe.sources.listing`);
+    the paths are spread over the cluster's cores for the per-file tasks that
+    follow.
     """
     ship_package(spark)
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    found = []
-    stack = list(fs.globStatus(hpath) or [])
-    while stack:
-        st = stack.pop()
-        name = st.getPath().getName()
-        if name.startswith(("_", ".")) or name.endswith(".crc"):
-            continue
-        if st.isDirectory():
-            stack.extend(fs.listStatus(st.getPath()))
-        else:
-            found.append((st.getPath().toString(), int(st.getLen())))
-    if not found:
-        raise FileNotFoundError(f"no input files under {path}")
-    found.sort()
-    n = max(1, min(len(found), sc.defaultParallelism))
-    return spark.createDataFrame(found, "path string, size bigint").repartition(n).select("path")
+    found = list_files(spark, path)
+    n = max(1, min(len(found), spark.sparkContext.defaultParallelism))
+    return (spark.createDataFrame(found, "path string, size bigint").repartition(n)
+            .select("path"))
 
 
 def block_index(spark: SparkSession, path: str) -> DataFrame:

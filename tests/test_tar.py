@@ -63,3 +63,13 @@ def test_truncated_archive_fails(spark, bundle):
         fh.write(data[:5000])
     with pytest.raises(Exception):
         read_tar_documents(spark, f"{folder}/*.tar").collect()
+
+
+def test_listing_skips_hidden_files_and_matches_globs(spark, bundle):
+    from placeframe.sources.listing import list_files
+    open(f"{bundle}/_SUCCESS", "w").close()
+    open(f"{bundle}/.a.tar.crc", "w").close()
+    assert [p for p, _s in list_files(spark, bundle)] == [f"file:{bundle}/a.tar"]
+    assert [p for p, _s in list_files(spark, f"{bundle}/*.tar")] == [f"file:{bundle}/a.tar"]
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, f"{bundle}/*.zip")
