@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from placeframe.sources.pbf import file_list, open_input
 
 DOCUMENT_SUFFIX = "geojson"
+# Largest chunk a Python worker hands to Spark at once, so an archive with
+# millions of members, or many large documents, never builds up in one batch.
+CHUNK_ROWS = 10_000
+CHUNK_BYTES = 32 * 1024 * 1024
 INDEX_SCHEMA = "path string, member string, kind string, data_offset bigint, size bigint"
 CONTENT_SCHEMA = "path string, member string, content binary"
 
@@ -31,32 +35,47 @@ def _kind(info: tarfile.TarInfo) -> str:
     return "other"
 
 
+def _chunks(rows, columns):
+    """Group an iterator of (row, byte size) into bounded pandas frames."""
+    out, nbytes = [], 0
+    for row, size in rows:
+        out.append(row)
+        nbytes += size
+        if len(out) >= CHUNK_ROWS or nbytes >= CHUNK_BYTES:
+            yield pd.DataFrame(out, columns=columns)
+            out, nbytes = [], 0
+    if out:
+        yield pd.DataFrame(out, columns=columns)
+
+
 def member_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per member of every archive under ``path``; a truncated archive fails."""
+    def rows(paths):
+        for p in paths:
+            with open_input(p) as fh:
+                with tarfile.open(fileobj=fh, mode="r:") as tf:
+                    for info in tf:
+                        yield (p, info.name, _kind(info), info.offset_data, info.size), 64
+
     def index(batches):
         for b in batches:
-            rows = []
-            for p in b["path"]:
-                with open_input(p) as fh:
-                    with tarfile.open(fileobj=fh, mode="r:") as tf:
-                        for info in tf:
-                            rows.append((p, info.name, _kind(info), info.offset_data,
-                                         info.size))
-            yield pd.DataFrame(rows, columns=["path", "member", "kind", "data_offset", "size"])
-    files = file_list(spark, path)
-    return files.mapInPandas(index, INDEX_SCHEMA)
+            yield from _chunks(rows(b["path"]),
+                               ["path", "member", "kind", "data_offset", "size"])
+    return file_list(spark, path).mapInPandas(index, INDEX_SCHEMA)
 
 
 def read_members(index: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Content bytes of the indexed members."""
+    """Content bytes of the indexed members, spread over ``partitions`` tasks."""
+    def rows(b):
+        for r in b.itertuples(index=False):
+            with open_input(r.path) as fh:
+                fh.seek(r.data_offset)
+                data = fh.read(r.size)
+            yield (r.path, r.member, data), len(data)
+
     def read(batches):
         for b in batches:
-            out = []
-            for r in b.itertuples(index=False):
-                with open_input(r.path) as fh:
-                    fh.seek(r.data_offset)
-                    out.append(fh.read(r.size))
-            yield pd.DataFrame({"path": b["path"], "member": b["member"], "content": out})
+            yield from _chunks(rows(b), ["path", "member", "content"])
     n = partitions or max(1, index.sparkSession.sparkContext.defaultParallelism)
     return index.repartition(n).mapInPandas(read, CONTENT_SCHEMA)
 
