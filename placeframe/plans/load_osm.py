@@ -41,6 +41,7 @@ from placeframe.operators.quality import PLACE_KEY
 from placeframe.operators.styles import Style
 from placeframe.session import maybe_broadcast, remove_own_folder, scratch_path
 from placeframe.sinks.tables import clustered, table_exists, write_table
+from placeframe.sources.pbf import read_headers, read_pbf
 
 PLACE_TABLE = "place"
 CLUSTER_COLUMNS = ["osm_type", "osm_id"]
@@ -64,13 +65,17 @@ def accepted_nodes(nodes: DataFrame, files: DataFrame) -> DataFrame:
             .drop("supported"))
 
 
-def _stage_places(spark: SparkSession, nodes: DataFrame, files: DataFrame,
+def _stage_places(spark: SparkSession, flagged: DataFrame,
                   style: Style | None, axis_order: str) -> tuple[str, dict]:
+    """Stage the place rows of supported, distinct nodes; ``flagged`` holds nodes
+    (raw or decoded coordinates) with a ``_supported`` column."""
     obs_in, obs_ok, obs_distinct = Observation(), Observation(), Observation()
-    flagged = accepted_nodes(nodes, files).observe(
+    flagged = flagged.observe(
         obs_in, F.count(F.lit(1)).alias("read"),
         F.sum(F.when(~F.col("_supported"), 1).otherwise(0)).alias("rejected"))
-    ok = node_coordinates(flagged.where(F.col("_supported")))
+    ok = flagged.where(F.col("_supported"))
+    if "lat" not in ok.columns:
+        ok = node_coordinates(ok)
     ok = ok.select(*CONTENT).observe(obs_ok, F.count(F.lit(1)).alias("accepted"))
     distinct = ok.dropDuplicates(CONTENT).observe(obs_distinct,
                                                   F.count(F.lit(1)).alias("distinct"))
@@ -101,9 +106,35 @@ def load_osm(spark: SparkSession, nodes: DataFrame, files: DataFrame,
     new rows, are refused into the quarantine; stored rows never change and a
     missing table is created.
     """
+    return load_flagged_nodes(spark, accepted_nodes(nodes, files), table, quarantine_table,
+                              style, axis_order, create, append)
+
+
+def load_osm_files(spark: SparkSession, path: str, table: str = PLACE_TABLE,
+                   quarantine_table: str | None = None, style: Style | None = None,
+                   axis_order: str = "lat_lon", create: bool = True,
+                   append: bool = False) -> tuple[DataFrame, LoadMetrics]:
+    """Load the nodes of the extract files under ``path`` into ``table``.
+
+    Each file's header decides whether its nodes load (every required feature
+    understood); otherwise the load is :func:`load_osm`'s.
+    """
+    nodes = read_pbf(spark, path, entities="N")
+    support = read_headers(spark, path).select("path", F.col("supported").alias("_ok"))
+    flagged = (nodes.join(maybe_broadcast(support), "path", "left")
+               .withColumn("_supported", F.coalesce(F.col("_ok"), F.lit(False))))
+    return load_flagged_nodes(spark, flagged, table, quarantine_table, style, axis_order,
+                              create, append)
+
+
+def load_flagged_nodes(spark: SparkSession, flagged: DataFrame, table: str = PLACE_TABLE,
+                       quarantine_table: str | None = None, style: Style | None = None,
+                       axis_order: str = "lat_lon", create: bool = True,
+                       append: bool = False) -> tuple[DataFrame, LoadMetrics]:
+    """The load itself, over nodes carrying a ``_supported`` flag."""
     quarantine_table = quarantine_table or f"{table}_quarantine"
     metrics = LoadMetrics()
-    path, counts = _stage_places(spark, nodes, files, style, axis_order)
+    path, counts = _stage_places(spark, flagged, style, axis_order)
     metrics.rows_read = counts["rows_read"]
     metrics.rows_rejected = counts["rows_rejected"]
     metrics.rows_repeated = counts["rows_repeated"]
