@@ -177,20 +177,33 @@ def place_classes(ct: Column) -> Column:
     return F.concat(strip(main_classes(ct)), strip(named_classes(ct)), fallback_class(ct))
 
 
+def place_columns(latlong: bool = False) -> list[str]:
+    """Column order of the place table: a point, or latitude and longitude."""
+    location = ["latitude", "longitude"] if latlong else ["geometry"]
+    return ["osm_id", "osm_type", *location, "class", "type", "admin_level", "name", "address",
+            "extratags"]
+
+
 def osm_places(nodes: DataFrame, style: S.Style | None = None,
-               axis_order: str = "lat_lon") -> DataFrame:
+               axis_order: str = "lat_lon", latlong: bool = False) -> DataFrame:
     """Nodes (osm_id, coordinates, tags) -> place rows.
 
     Accepts raw node rows (``lat_raw`` ...) or decoded ones (``lat``/``lon``).
-    Zero or more rows per node; all rows of a node share geometry, admin level
-    and the name, address and extratags maps (NULL when empty).
+    Zero or more rows per node; all rows of a node share the location, admin
+    level and the name, address and extratags maps (NULL when empty). The
+    location is point text (``axis_order`` picks which coordinate comes first),
+    or with ``latlong`` two double columns.
     """
     if "lat" not in nodes.columns:
         nodes = node_coordinates(nodes)
     ct = F.col(CT)
+    if latlong:
+        location = [F.col("lat").alias("latitude"), F.col("lon").alias("longitude")]
+    else:
+        location = [point_ewkt(F.col("lat"), F.col("lon"), axis_order).alias("geometry")]
+    names = [c for c in place_columns(latlong) if c not in ("osm_type", "class", "type")]
     staged = (with_classified(nodes.select("osm_id", "lat", "lon", "tags"), style)
-              .select("osm_id",
-                      point_ewkt(F.col("lat"), F.col("lon"), axis_order).alias("geometry"),
+              .select("osm_id", *location,
                       admin_level(F.col("tags")).alias("admin_level"),
                       place_classes(ct).alias("_classes"),
                       _entries(ct, S.NAME).alias("_name_entries"),
@@ -199,10 +212,8 @@ def osm_places(nodes: DataFrame, style: S.Style | None = None,
     staged = add_last_wins_maps(staged, {"name": F.col("_name_entries"),
                                          "address": F.col("_address_entries"),
                                          "extratags": F.col("_extra_entries")})
-    rows = explode_structs(staged, ["osm_id", "geometry", "admin_level", "name", "address",
-                                    "extratags"], F.col("_classes"), "class")
-    return rows.select("osm_id", F.lit("N").alias("osm_type"), "geometry", "class", "type",
-                       "admin_level", "name", "address", "extratags")
+    rows = explode_structs(staged, names, F.col("_classes"), "class")
+    return rows.withColumn("osm_type", F.lit("N")).select(*place_columns(latlong))
 
 
 def place_part(nodes: DataFrame, part: str, style: S.Style | None = None) -> DataFrame:

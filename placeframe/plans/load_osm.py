@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeframe.operators.nodes import CONTENT, file_support
-from placeframe.operators.places import PLACE_COLUMNS, node_coordinates, osm_places
+from placeframe.operators.places import node_coordinates, osm_places, place_columns
 from placeframe.operators.quality import PLACE_KEY
 from placeframe.operators.styles import Style
 from placeframe.session import maybe_broadcast, remove_own_folder, scratch_path
@@ -65,8 +65,8 @@ def accepted_nodes(nodes: DataFrame, files: DataFrame) -> DataFrame:
             .drop("supported"))
 
 
-def _stage_places(spark: SparkSession, flagged: DataFrame,
-                  style: Style | None, axis_order: str) -> tuple[str, dict]:
+def _stage_places(spark: SparkSession, flagged: DataFrame, style: Style | None,
+                  axis_order: str, latlong: bool) -> tuple[str, dict]:
     """Stage the place rows of supported, distinct nodes; ``flagged`` holds nodes
     (raw or decoded coordinates) with a ``_supported`` column."""
     obs_in, obs_ok, obs_distinct = Observation(), Observation(), Observation()
@@ -80,7 +80,7 @@ def _stage_places(spark: SparkSession, flagged: DataFrame,
     distinct = ok.dropDuplicates(CONTENT).observe(obs_distinct,
                                                   F.count(F.lit(1)).alias("distinct"))
     path = scratch_path(spark, "place-stage")
-    osm_places(distinct, style, axis_order).write.mode("errorifexists").parquet(path)
+    osm_places(distinct, style, axis_order, latlong).write.mode("errorifexists").parquet(path)
     read = obs_in.get
     counts = {"rows_read": read.get("read", 0) or 0,
               "rows_rejected": read.get("rejected", 0) or 0,
@@ -99,21 +99,24 @@ def stored_clashes(spark: SparkSession, staged: DataFrame, table: str) -> DataFr
 def load_osm(spark: SparkSession, nodes: DataFrame, files: DataFrame,
              table: str = PLACE_TABLE, quarantine_table: str | None = None,
              style: Style | None = None, axis_order: str = "lat_lon",
-             create: bool = True, append: bool = False) -> tuple[DataFrame, LoadMetrics]:
+             create: bool = True, append: bool = False,
+             latlong: bool = False) -> tuple[DataFrame, LoadMetrics]:
     """Load nodes into ``table``; returns (the stored table, metrics).
 
     In append mode, new rows whose key is already stored, or repeats within the
     new rows, are refused into the quarantine; stored rows never change and a
-    missing table is created.
+    missing table is created. With ``latlong`` the table holds latitude and
+    longitude columns instead of point text.
     """
     return load_flagged_nodes(spark, accepted_nodes(nodes, files), table, quarantine_table,
-                              style, axis_order, create, append)
+                              style, axis_order, create, append, latlong)
 
 
 def load_osm_files(spark: SparkSession, path: str, table: str = PLACE_TABLE,
                    quarantine_table: str | None = None, style: Style | None = None,
                    axis_order: str = "lat_lon", create: bool = True,
-                   append: bool = False) -> tuple[DataFrame, LoadMetrics]:
+                   append: bool = False,
+                   latlong: bool = False) -> tuple[DataFrame, LoadMetrics]:
     """Load the nodes of the extract files under ``path`` into ``table``.
 
     Each file's header decides whether its nodes load (every required feature
@@ -124,17 +127,18 @@ def load_osm_files(spark: SparkSession, path: str, table: str = PLACE_TABLE,
     flagged = (nodes.join(maybe_broadcast(support), "path", "left")
                .withColumn("_supported", F.coalesce(F.col("_ok"), F.lit(False))))
     return load_flagged_nodes(spark, flagged, table, quarantine_table, style, axis_order,
-                              create, append)
+                              create, append, latlong)
 
 
 def load_flagged_nodes(spark: SparkSession, flagged: DataFrame, table: str = PLACE_TABLE,
                        quarantine_table: str | None = None, style: Style | None = None,
                        axis_order: str = "lat_lon", create: bool = True,
-                       append: bool = False) -> tuple[DataFrame, LoadMetrics]:
+                       append: bool = False, latlong: bool = False
+                       ) -> tuple[DataFrame, LoadMetrics]:
     """The load itself, over nodes carrying a ``_supported`` flag."""
     quarantine_table = quarantine_table or f"{table}_quarantine"
     metrics = LoadMetrics()
-    path, counts = _stage_places(spark, flagged, style, axis_order)
+    path, counts = _stage_places(spark, flagged, style, axis_order, latlong)
     metrics.rows_read = counts["rows_read"]
     metrics.rows_rejected = counts["rows_rejected"]
     metrics.rows_repeated = counts["rows_repeated"]
@@ -153,9 +157,10 @@ def load_flagged_nodes(spark: SparkSession, flagged: DataFrame, table: str = PLA
         refused = F.col("_refused").isNotNull()
         obs_w, obs_q = Observation(), Observation()
         # Observed after the range exchange, whose sampling pass reads its input again.
-        good = clustered(marked.where(~refused).select(*PLACE_COLUMNS), ["osm_id"],
+        columns = place_columns(latlong)
+        good = clustered(marked.where(~refused).select(*columns), ["osm_id"],
                          CLUSTER_COLUMNS).observe(obs_w, F.count(F.lit(1)).alias("n"))
-        bad = marked.where(refused).select(*PLACE_COLUMNS).observe(
+        bad = marked.where(refused).select(*columns).observe(
             obs_q, F.count(F.lit(1)).alias("n"))
         write_table(good, table, create=not appending, append=appending)
         write_table(bad, quarantine_table, create=not appending, append=appending)

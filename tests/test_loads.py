@@ -141,3 +141,16 @@ def test_key_violations(spark):
                            (2, "N", "shop", "duplicate key", 2): 1,
                            (2, "N", "shop", "null", 1): 2,
                            (4, "N", None, "null", 1): 1})
+
+
+def test_place_load_in_lat_long_layout(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    nodes = read_table(spark, folder, "osm_nodes")
+    files = read_table(spark, folder, "extract_files")
+    table, _m = load_osm(spark, nodes, files, table="place_latlong", latlong=True)
+    assert table.columns[:4] == ["osm_id", "osm_type", "latitude", "longitude"]
+    points, _m2 = load_osm(spark, nodes, files, table="place_points")
+    want = Counter((r.osm_id, r["class"], r.geometry) for r in points.collect())
+    got = Counter((r.osm_id, r["class"], "SRID=4326;POINT(%.6f %.6f)" % (r.latitude, r.longitude))
+                  for r in table.collect())
+    assert got == want
