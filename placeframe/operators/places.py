@@ -194,6 +194,9 @@ def osm_places(nodes: DataFrame, style: S.Style | None = None,
     location is point text (``axis_order`` picks which coordinate comes first),
     or with ``latlong`` two double columns.
     """
+    # A node without tags yields no row; dropping it first spares the per-tag
+    # work, and the filter reaches the scan and any exchange below it.
+    nodes = nodes.where(F.size("tags") > 0)
     if "lat" not in nodes.columns:
         nodes = node_coordinates(nodes)
     ct = F.col(CT)
