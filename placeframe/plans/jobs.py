@@ -332,7 +332,8 @@ def write_then_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def clustered_places(spark: SparkSession, folder: str) -> DataFrame:
     """Place rows written range-partitioned and sorted by (osm_type, osm_id)."""
-    write_table(clustered(places(spark, folder), CLUSTER_COLUMNS), "place_clustered")
+    write_table(clustered(places(spark, folder), CLUSTER_COLUMNS, spread_ties=True),
+                "place_clustered")
     return spark.table("place_clustered")
 
 

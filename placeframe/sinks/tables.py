@@ -29,12 +29,23 @@ def write_table(df: DataFrame, table: str, create: bool = True, append: bool = F
 
 
 def clustered(df: DataFrame, range_cols: list[str], sort_cols: list[str] | None = None,
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, spread_ties: bool = False) -> DataFrame:
     """Lay rows out so each output file covers a narrow range of ``range_cols``,
-    sorted inside, so Parquet min/max statistics let a point lookup skip files."""
-    out = (df.repartitionByRange(partitions, *range_cols) if partitions
-           else df.repartitionByRange(*range_cols))
-    return out.sortWithinPartitions(*(sort_cols or range_cols))
+    sorted inside, so Parquet min/max statistics let a point lookup skip files.
+
+    A range partitioner cannot split rows that share one key value. With
+    ``spread_ties`` a row number breaks ties, so a value held by a large share
+    of the rows still spreads over several files (each one sorted). Without
+    it, callers should end ``range_cols`` with a unique column.
+    """
+    keys = list(range_cols)
+    if spread_ties:
+        df = df.withColumn("_tie", F.monotonically_increasing_id())
+        keys.append("_tie")
+    out = (df.repartitionByRange(partitions, *keys) if partitions
+           else df.repartitionByRange(*keys))
+    out = out.sortWithinPartitions(*(sort_cols or range_cols))
+    return out.drop("_tie") if spread_ties else out
 
 
 def write_text_lines(lines: DataFrame, path: str, column: str = "line") -> None:

@@ -154,3 +154,12 @@ def test_place_load_in_lat_long_layout(spark, data_dir):
     got = Counter((r.osm_id, r["class"], "SRID=4326;POINT(%.6f %.6f)" % (r.latitude, r.longitude))
                   for r in table.collect())
     assert got == want
+
+
+def test_clustered_write_keeps_rows_and_sorts_files(spark, folder):
+    table = jobs.clustered_places(spark, folder)
+    assert bag(table) == bag(jobs.places(spark, folder))
+    by_file = {}
+    for r in table.select("osm_id", F.input_file_name().alias("f")).collect():
+        by_file.setdefault(r.f, []).append(r.osm_id)
+    assert all(ids == sorted(ids) for ids in by_file.values())
