@@ -278,7 +278,10 @@ def load_style(style_rules: DataFrame, style_id: str) -> Style:
     rows = entries.limit(MAX_STYLE_ENTRIES + 1).collect()
     if len(rows) > MAX_STYLE_ENTRIES:
         raise ValueError(f"style {style_id!r} is larger than {MAX_STYLE_ENTRIES} entries")
-    rule_rows = one.dropDuplicates(["rule_no"]).select("rule_no", "key_patterns").collect()
+    rule_rows = (one.dropDuplicates(["rule_no"]).select("rule_no", "key_patterns")
+                 .limit(MAX_STYLE_ENTRIES + 1).collect())
+    if len(rule_rows) > MAX_STYLE_ENTRIES:
+        raise ValueError(f"style {style_id!r} has more than {MAX_STYLE_ENTRIES} rules")
     if not rule_rows:
         raise ValueError(f"no style named {style_id!r}")
     by_rule: dict[int, Rule] = {}
