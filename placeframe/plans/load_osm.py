@@ -115,14 +115,17 @@ def load_osm(spark: SparkSession, nodes: DataFrame, files: DataFrame,
 def load_osm_files(spark: SparkSession, path: str, table: str = PLACE_TABLE,
                    quarantine_table: str | None = None, style: Style | None = None,
                    axis_order: str = "lat_lon", create: bool = True,
-                   append: bool = False,
-                   latlong: bool = False) -> tuple[DataFrame, LoadMetrics]:
+                   append: bool = False, latlong: bool = False,
+                   tagged_only: bool = True) -> tuple[DataFrame, LoadMetrics]:
     """Load the nodes of the extract files under ``path`` into ``table``.
 
     Each file's header decides whether its nodes load (every required feature
-    understood); otherwise the load is :func:`load_osm`'s.
+    understood); otherwise the load is :func:`load_osm`'s. With ``tagged_only``
+    (the default) nodes without tags, which never yield a place and are most
+    nodes of real extracts, are dropped inside the decoding tasks before they
+    reach the JVM; the read and repeat counts then count tagged nodes only.
     """
-    nodes = read_pbf(spark, path, entities="N")
+    nodes = read_pbf(spark, path, entities="N", tagged_only=tagged_only)
     support = read_headers(spark, path).select("path", F.col("supported").alias("_ok"))
     flagged = (nodes.join(maybe_broadcast(support), "path", "left")
                .withColumn("_supported", F.coalesce(F.col("_ok"), F.lit(False))))
