@@ -37,18 +37,22 @@ CUSTOM_STYLE = "fine"
 
 
 def nodes_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The node table, spread over the cores when it arrives in fewer partitions."""
     return read_table(spark, folder, "osm_nodes", spread=True)
 
 
 def members_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The bundle-member table, spread over the cores when it arrives in fewer partitions."""
     return read_table(spark, folder, "wof_members", spread=True)
 
 
 def documents_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Members a load uses (regular ``*geojson`` files with valid JSON), parsed."""
     return W.document_rows(members_of(spark, folder))
 
 
 def export_path(spark: SparkSession, name: str) -> str:
+    """Folder below the warehouse where text exports of ``name`` are written."""
     return f"{warehouse_root(spark)}/exports/{name}"
 
 
@@ -65,6 +69,7 @@ def places_lon_lat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_style(spark: SparkSession, folder: str) -> S.Style:
+    """The style named ``fine`` from the style table (refused when invalid)."""
     return S.load_style(read_table(spark, folder, "style_rules"), CUSTOM_STYLE)
 
 
@@ -145,15 +150,18 @@ def merged_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def way_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """Node references of every way with their position and whether a node row holds them."""
     return way_node_refs(read_table(spark, folder, "osm_ways"),
                          read_table(spark, folder, "osm_nodes"))
 
 
 def relation_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of every relation with their position, kind and role."""
     return relation_member_refs(read_table(spark, folder, "osm_relations"))
 
 
 def place_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Place-table key and NOT NULL violations of the place rows."""
     return key_violations(places(spark, folder))
 
 
@@ -180,23 +188,27 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows matching each list request's term, ignoring case."""
     matches, _errors = R.region_list(read_table(spark, folder, "region_requests"),
                                      read_table(spark, folder, "region_catalog"))
     return matches
 
 
 def region_search_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """List requests with a NULL or empty term, reported as errors."""
     _matches, errors = R.region_list(read_table(spark, folder, "region_requests"),
                                      read_table(spark, folder, "region_catalog"))
     return errors
 
 
 def region_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """For each download request, the first catalog row whose id equals the zone."""
     return R.region_lookup(read_table(spark, folder, "region_requests"),
                            read_table(spark, folder, "region_catalog"))
 
 
 def download_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """File name, URL and status for each download request."""
     return R.region_download(read_table(spark, folder, "region_requests"),
                              read_table(spark, folder, "region_catalog"))
 
@@ -204,34 +216,42 @@ def download_manifest(spark: SparkSession, folder: str) -> DataFrame:
 # ---- place documents -------------------------------------------------------
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature id, ordered property keys and a corrupt flag per document member."""
     return W.geojson_features(members_of(spark, folder))
 
 
 def property_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Role and language of every property of every document."""
     return W.property_roles(documents_of(spark, folder))
 
 
 def document_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Own id and the six ancestor ids of every document."""
     return W.hierarchy(documents_of(spark, folder))
 
 
 def document_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """First non-zero numeric latitude and longitude of every document."""
     return W.coordinates(documents_of(spark, folder))
 
 
 def document_country(spark: SparkSession, folder: str) -> DataFrame:
+    """First non-empty country string of every document ('' when none)."""
     return W.country_code(documents_of(spark, folder))
 
 
 def document_preferred_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Language -> preferred name of every document."""
     return W.preferred_names(documents_of(spark, folder))
 
 
 def document_variant_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Language -> variant name of every document."""
     return W.variant_names(documents_of(spark, folder))
 
 
 def document_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Remaining string properties of every document."""
     return W.metadata(documents_of(spark, folder))
 
 
@@ -247,24 +267,29 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_latlong(spark: SparkSession, folder: str) -> DataFrame:
+    """Place records with latitude and longitude columns instead of a point."""
     r = _records(spark, folder, latlong=True)
     return r.select(*W.RECORD_COLUMNS, "latitude", "longitude")
 
 
 def records_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Place records with the metadata map before the point."""
     r = _records(spark, folder, metadata=True)
     return r.select(*W.RECORD_COLUMNS, "metadata", "geometry")
 
 
 def record_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature id and unique surrogate id of every place record."""
     return _records(spark, folder).select("wof_id", "id")
 
 
 def member_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Members a record load cannot use, with the reason."""
     return W.quarantine(members_of(spark, folder))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature ids held by more than one record, with the archives holding them."""
     recs = W.wof_records(documents_of(spark, folder), keep=["archive"])
     return W.duplicate_features(recs)
 
