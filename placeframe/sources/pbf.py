@@ -173,10 +173,6 @@ def parse_header(buf: bytes) -> dict:
 
 # ---- data blocks -----------------------------------------------------------
 
-def _tags(strings, keys, vals):
-    return [{"key": strings[k], "value": strings[v]} for k, v in zip(keys, vals)]
-
-
 def dense_tag_lists(kv: np.ndarray | None, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(offsets, key ids, value ids) of the tag lists of ``n`` dense nodes.
 
@@ -254,17 +250,25 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.
             lon_off = pw.as_int64(val)
     string_array = pa.array(strings, pa.string())
     batches: list[pa.RecordBatch] = []
-    cols = {k: [] for k in ("osm_type", "osm_id", "lat", "lon", "tags", "node_ids", "members",
+    cols = {k: [] for k in ("osm_type", "osm_id", "lat", "lon", "node_ids", "members",
                             "dense")}
-
-    def add(t, i, la, lo, tg, nids, mem, dense):
-        if tagged_only and not tg:
+    # Tags of the entities collected one by one: flat string ids and list offsets,
+    # turned into one Arrow list column at the end.
+    tag_keys: list[int] = []
+    tag_vals: list[int] = []
+    tag_offsets = [0]
+
+    def add(t, i, la, lo, keys, vals, nids, mem, dense):
+        n = min(len(keys), len(vals))
+        if tagged_only and not n:
             return
         cols["osm_type"].append(t)
         cols["osm_id"].append(i)
         cols["lat"].append(la)
         cols["lon"].append(lo)
-        cols["tags"].append(tg)
+        tag_keys.extend(keys[:n])
+        tag_vals.extend(vals[:n])
+        tag_offsets.append(len(tag_keys))
         cols["node_ids"].append(nids)
         cols["members"].append(mem)
         cols["dense"].append(dense)
@@ -287,8 +291,8 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.
                         lat = pw.zigzag(v2)
                     elif n2 == 9:
                         lon = pw.zigzag(v2)
-                add("N", nid, scale(lat_off, lat), scale(lon_off, lon),
-                    _tags(strings, keys, vals), None, None, False)
+                add("N", nid, scale(lat_off, lat), scale(lon_off, lon), keys, vals, None, None,
+                    False)
             elif num == 2 and "N" in kinds:
                 ids = lats = lons = np.zeros(0, dtype=np.int64)
                 kv = None
@@ -314,7 +318,7 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.
                         vals = pw.packed_varints(v2).tolist()
                     elif n2 == 8:
                         refs = np.cumsum(pw.packed_sint64(v2)).tolist()
-                add("W", wid, None, None, _tags(strings, keys, vals), refs, None, None)
+                add("W", wid, None, None, keys, vals, refs, None, None)
             elif num == 4 and "R" in kinds:
                 rid, keys, vals, roles, mids, types = 0, [], [], [], [], []
                 for n2, _w2, v2 in pw.fields(val):
@@ -332,9 +336,18 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.
                         types = pw.packed_varints(v2).tolist()
                 members = [{"id": m, "kind": KINDS[t], "role": strings[r]}
                            for m, t, r in zip(mids, types, roles)]
-                add("R", rid, None, None, _tags(strings, keys, vals), None, members, None)
+                add("R", rid, None, None, keys, vals, None, members, None)
     if cols["osm_id"]:
-        batches.append(pa.RecordBatch.from_pydict(cols, schema=BODY_ARROW))
+        entries = pa.StructArray.from_arrays(
+            [string_array.take(pa.array(tag_keys, pa.int64())),
+             string_array.take(pa.array(tag_vals, pa.int64()))], names=["key", "value"])
+        tags = pa.ListArray.from_arrays(pa.array(tag_offsets, pa.int32()), entries)
+        batches.append(pa.RecordBatch.from_arrays(
+            [pa.array(cols["osm_type"], pa.string()), pa.array(cols["osm_id"], pa.int64()),
+             pa.array(cols["lat"], pa.float64()), pa.array(cols["lon"], pa.float64()),
+             tags.cast(TAG_TYPE), pa.array(cols["node_ids"], pa.list_(pa.int64())),
+             pa.array(cols["members"], MEMBER_TYPE), pa.array(cols["dense"], pa.bool_())],
+            schema=BODY_ARROW))
     return batches
 
 
