@@ -128,3 +128,19 @@ def test_dense_tag_lists():
     # A stream shorter than the node count leaves the last lists empty.
     off, k, v = PBF.dense_tag_lists(np.array([1, 2, 0], dtype=np.uint64), 3)
     assert off.tolist() == [0, 1, 1, 1]
+
+
+def test_audit_reports_bad_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = frame("OSMHeader", fb(4, b"OsmSchema-V0.6"), False)
+    payload = fb(1, fb(1, b""))
+    # A zlib block whose declared raw size is wrong, and a block of an unknown type.
+    bad_size = fv(2, len(payload) + 5) + fb(3, zlib.compress(payload))
+    head = fb(1, b"OSMData") + fv(3, len(bad_size))
+    wrong_size = struct.pack(">I", len(head)) + head + bad_size
+    odd_type = frame("OSMOther", payload, False)
+    with open(f"{folder}/bad.osm.pbf", "wb") as fh:
+        fh.write(header + wrong_size + odd_type)
+    reasons = {r.block_no: r.reason for r in PBF.audit_blocks(spark, folder).collect()}
+    assert reasons == {0: None, 1: "inflated size differs from raw_size",
+                       2: "block is not OSMData"}
