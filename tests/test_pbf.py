@@ -144,3 +144,13 @@ def test_audit_reports_bad_blocks(spark):
     reasons = {r.block_no: r.reason for r in PBF.audit_blocks(spark, folder).collect()}
     assert reasons == {0: None, 1: "inflated size differs from raw_size",
                        2: "block is not OSMData"}
+
+
+def test_entity_filter(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sample_file(folder)
+    kinds = {r.osm_type for r in PBF.read_pbf(spark, folder, entities="WR").collect()}
+    assert kinds == {"W", "R"}
+    assert {r.osm_type for r in PBF.read_pbf(spark, folder, entities="N").collect()} == {"N"}
+    with pytest.raises(ValueError):
+        PBF.read_pbf(spark, folder, entities="")
