@@ -93,10 +93,19 @@ def test_table_files_are_sorted_ranges(spark, loaded):
 
 
 def test_append_refuses_stored_keys_and_keeps_stored_rows(spark, folder):
+    from placeframe.operators.arrivals import before_median
+    nodes = read_table(spark, folder, "osm_nodes")
+    files = read_table(spark, folder, "extract_files")
+    early, _m = load_osm(spark, nodes.where(before_median(nodes)), files, table="early_place")
+    stored = bag(early)
     table = jobs.load_places_append(spark, folder)
-    keys = table.groupBy(*PLACE_KEY).count()
-    assert keys.where("count > 1").count() == 0
-    assert table.count() > 0
+    final = bag(table)
+    assert table.groupBy(*PLACE_KEY).count().where("count > 1").count() == 0
+    # Every stored row is still there, unchanged; appended rows bring new keys only.
+    assert all(final[row] >= n for row, n in stored.items())
+    stored_keys = {(r[0], r[1], r[3]) for r in stored}
+    added = final - stored
+    assert added and not any((r[0], r[1], r[3]) in stored_keys for r in added)
 
 
 def test_record_loads_have_unique_ids(spark, folder):
