@@ -172,3 +172,18 @@ def test_clustered_write_keeps_rows_and_sorts_files(spark, folder):
     for r in table.select("osm_id", F.input_file_name().alias("f")).collect():
         by_file.setdefault(r.f, []).append(r.osm_id)
     assert all(ids == sorted(ids) for ids in by_file.values())
+
+
+def test_record_append_keeps_stored_rows_and_ids(spark, folder):
+    from placeframe.operators.arrivals import before_median
+    from placeframe.plans.load_wof import load_wof
+    members = read_table(spark, folder, "wof_members")
+    early = before_median(members)
+    first, _c = load_wof(spark, members.where(early), table="append_records")
+    stored = bag(first)
+    table, _c = load_wof(spark, members.where(~early), table="append_records", append=True)
+    final = bag(table)
+    assert all(final[row] >= n for row, n in stored.items())
+    new_ids = [r[0] for r in final - stored]
+    assert new_ids and min(new_ids) > max(r[0] for r in stored)
+    assert table.count() == table.select("id").distinct().count()
