@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeframe.llm.common import map_arrow, read_corpus_table, slices, space_words, staged
-from placeframe.llm.components import connected
+from placeframe.llm.components import relabelled
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity of linked documents
 
 SKETCH_BITS = 17  # shingle counts are kept for so many bits of their hash
 ID_BITS = 22
-DRAWS = 4  # rounds in which tiles link their members to a drawn one
+DRAWS = 2  # rounds in which tiles link their members to a drawn one
 CACHED_WORDS = 500_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -214,23 +214,17 @@ def similar_classes(docs: DataFrame, percent: int = PERCENT, *, id_col: str = "d
     shared = staged(keys.join(shared.select("key"), "key")
                     .join(copies.select(F.col("b").alias("id")), "id", "left_anti"), "shared")
 
-    links, labels = copies, None
+    labels = relabelled(full.select("id", F.col("id").alias("label")).distinct(), copies)
     for draw in range(DRAWS + 1):
-        members = shared.withColumn("label", F.col("id")) if labels is None else shared.join(
-            labels, "id", "left").select("key", "id", "n", F.coalesce("label", "id").alias("label"))
+        members = shared.join(labels, "id")
         split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        members = staged(members.join(split.where("low < high").select("key"), "key"), "members")
+        shared = staged(shared.join(split.where("low < high").select("key"), "key"), "shared")
+        members = shared.join(labels, "id")
         pairs = staged(drawn_pairs(members, draw, percent) if draw < DRAWS else all_pairs(members, percent), "pairs")
-        if pairs.isEmpty():
-            if draw < DRAWS and not members.isEmpty():
-                continue
-            break
-        links = staged(links.union(verified(pairs, full, docs, percent)), "links")
-        labels = staged(connected(links), "labels")
-    labels = labels if labels is not None else connected(links)
+        if not pairs.isEmpty():
+            labels = relabelled(labels, verified(pairs, full, docs, percent))
     return sets.join(labels, "id", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce("label", "id")).otherwise(F.col("id")).alias("component_id"))
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id"))
 
 
 def in_size(n, m, percent: int):

@@ -40,7 +40,7 @@ def corpus(rng):
     return [(i * 3, " ".join(t).title()) for i, t in enumerate(texts)] + [(-5, None), (-4, ""), (-3, ""), (-2, "a b"), (-1, "A  b")]
 
 
-@pytest.mark.parametrize("draws", [0, 4])
+@pytest.mark.parametrize("draws", [0, 2])
 def test_classes_equal_comparing_all_pairs(spark, monkeypatch, draws):
     monkeypatch.setattr("placeframe.llm.similarity_join.DRAWS", draws)
     rows = corpus(random.Random(draws))
