@@ -139,10 +139,10 @@ def described(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
     return map_arrow(docs, describe, f"id {kind}, n bigint, digest binary, bits binary, keys array<bigint>")
 
 
-def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(id, values) with the sorted shingles of the documents in ``pairs``, and of few others.
+def wanted_rows(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ids stand in the (a, b) ``pairs``, and few others.
 
-    Ids are first matched by some bits of their hash, so that other texts need not be moved.
+    Ids are matched by some bits of their hash, so that other texts need not be moved.
     """
     place = lambda key: F.pmod(F.xxhash64(key), F.lit(1 << ID_BITS))
     wanted = np.zeros(1 << ID_BITS, bool)
@@ -155,6 +155,11 @@ def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         at = places.to_numpy(np.int64)
         return pd.Series((held.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
 
+    return docs.where(is_wanted(place("id")))
+
+
+def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(id, values) with the sorted shingles of the documents in ``pairs``, and of few others."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
@@ -162,7 +167,7 @@ def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary())], ["id", "values"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return map_arrow(docs.where(is_wanted(place("id"))), read, f"id {kind}, values binary")
+    return map_arrow(wanted_rows(docs, pairs), read, f"id {kind}, values binary")
 
 
 def verified(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
