@@ -54,7 +54,7 @@ def shingles(text: str | None, hashes: WordHashes, size: int = SHINGLE_WORDS) ->
         return np.zeros(0, np.uint64)
     if len(words) < size:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], np.uint64)
-    values = np.array([hashes[w] for w in words], np.uint64)
+    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     runs = len(words) - size + 1
     total = np.zeros(runs, np.uint64)
     for i in range(size):
@@ -103,11 +103,8 @@ def shingle_ranks(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in slices(batches):
-            for text in batch.column(0).to_pylist():
-                places = (shingles(text, hashes) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-                total += np.bincount(places, minlength=len(total)) if len(places) > 50_000 else 0
-                if len(places) <= 50_000:
-                    np.add.at(total, places, 1)
+            found = np.concatenate([shingles(t, hashes) for t in batch.column(0).to_pylist()])
+            total += np.bincount((found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"place": used, "n": total[used]})
 
