@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from placeframe.operators.nodes import CONTENT, file_support
 from placeframe.operators.places import node_coordinates, osm_places, place_columns
-from placeframe.operators.quality import PLACE_KEY
+from placeframe.operators.quality import PLACE_KEY, PLACE_NOT_NULL
 from placeframe.operators.styles import Style
 from placeframe.session import maybe_broadcast, remove_own_folder, scratch_path
 from placeframe.sinks.tables import clustered, table_exists, write_table
@@ -146,18 +146,24 @@ def load_flagged_nodes(spark: SparkSession, flagged: DataFrame, table: str = PLA
     metrics.rows_rejected = counts["rows_rejected"]
     metrics.rows_repeated = counts["rows_repeated"]
     appending = append or not create
+    refused_path = scratch_path(spark, "refused-keys")
     try:
         staged = spark.read.parquet(path)
         refused_keys = (staged.groupBy(*PLACE_KEY).agg(F.count(F.lit(1)).alias("_n"))
                         .where(F.col("_n") > 1).select(*PLACE_KEY))
         if appending and table_exists(spark, table):
             refused_keys = refused_keys.unionByName(stored_clashes(spark, staged, table))
-        refused_keys = refused_keys.distinct().withColumn("_refused", F.lit(True))
+        # Stored before the table is written: read later, an append's own rows would count as clashes.
+        refused_keys.distinct().withColumn("_refused", F.lit(True)).write.parquet(refused_path)
+        refused_keys = spark.read.parquet(refused_path)
         # The refused side is an aggregate: adaptive execution broadcasts it once
         # its measured size is known to be small, and otherwise keeps a shuffled
         # join whose skewed partitions it splits.
         marked = staged.join(refused_keys, PLACE_KEY, "left")
         refused = F.col("_refused").isNotNull()
+        for column in PLACE_NOT_NULL:
+            if column in staged.columns:
+                refused = refused | F.col(column).isNull()
         obs_w, obs_q = Observation(), Observation()
         # Observed after the range exchange, whose sampling pass reads its input again.
         columns = place_columns(latlong)
@@ -171,4 +177,5 @@ def load_flagged_nodes(spark: SparkSession, flagged: DataFrame, table: str = PLA
         metrics.places_quarantined = obs_q.get.get("n", 0) or 0
     finally:
         remove_own_folder(spark, path)
+        remove_own_folder(spark, refused_path)
     return spark.table(table), metrics

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeframe.session import warehouse_root
+
 
 def ensure_database(spark: SparkSession, table: str) -> None:
     """Create the database part of a qualified ``db.table`` name if missing."""
@@ -18,14 +22,22 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 def write_table(df: DataFrame, table: str, create: bool = True, append: bool = False) -> None:
-    """Write ``df`` to a managed Parquet table.
+    """Write ``df`` to a Parquet table below the warehouse folder.
 
     Create mode replaces the table's rows; append mode adds to it and creates
-    it when missing. When both are asked, append wins.
+    it when missing. When both are asked, append wins. A created table's rows
+    go to a new folder before the catalog points to it, so a failed write
+    leaves the old table in place and folders of earlier tables don't matter.
     """
-    ensure_database(df.sparkSession, table)
-    mode = "append" if append or not create else "overwrite"
-    df.write.mode(mode).format("parquet").saveAsTable(table)
+    spark = df.sparkSession
+    ensure_database(spark, table)
+    if (append or not create) and table_exists(spark, table):
+        df.write.mode("append").format("parquet").saveAsTable(table)
+        return
+    path = f"{warehouse_root(spark)}/{table}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
 
 
 def clustered(df: DataFrame, range_cols: list[str], sort_cols: list[str] | None = None,
