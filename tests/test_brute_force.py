@@ -91,7 +91,7 @@ def brute(style, tags):
 
 
 def vocabulary():
-    keys, values = set(), {"yes", "no", "", "X", "Rue Basse", "fr", "FR", "France", "ÆØ", " D"}
+    keys, values = set(), {"yes", "no", "", "X", "Gannet Row", "fr", "FR", "France", "ÆØ", " D"}
     for patterns, vals in DEFAULT_STYLE_SPEC:
         for p in patterns:
             if pattern_kind(p) == "exact":

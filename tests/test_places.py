@@ -10,8 +10,8 @@ NODES = "osm_id bigint, lat double, lon double, tags array<struct<key:string,val
 
 # (case, tags, expected (class, type) rows) following the default style.
 CASES = [
-    (0, [("shop", "gift"), ("addr:street", "Rue Basse"), ("addr:country", "MC"),
-         ("addr:postcode", "98000"), ("addr:housenumber", "14")], [("shop", "gift")]),
+    (0, [("shop", "gift"), ("addr:street", "Gannet Row"), ("addr:country", "QO"),
+         ("addr:postcode", "Q7 41"), ("addr:housenumber", "206")], [("shop", "gift")]),
     (1, [], []),
     (2, [("amenity", "restaurant"), ("cuisine", "thai"), ("foo", "bar")],
      [("amenity", "restaurant")]),
@@ -38,14 +38,14 @@ CASES = [
           ("brand:wikidata", "Q1")], [("place", "city")]),
     (21, [("shop", "gift"), ("name", 'The "Best"')], [("shop", "gift")]),
     (22, [("landuse", "meadow")], []),
-    (23, [("addr:postcode", "98000")], [("addr:postcode", "98000")]),
+    (23, [("addr:postcode", "Q7 41")], [("addr:postcode", "Q7 41")]),
     (24, [("shop", "")], [("shop", "")]),
 ]
 
 
 @pytest.fixture(scope="module")
 def nodes(spark):
-    rows = [(c, 43.731031, 7.422659, [{"key": k, "value": v} for k, v in tags])
+    rows = [(c, 12.250125, 33.500375, [{"key": k, "value": v} for k, v in tags])
             for c, tags, _ in CASES]
     return spark.createDataFrame(rows, NODES)
 
@@ -64,9 +64,9 @@ def test_classes_per_case(places):
 def test_shared_columns(places):
     r = places[(0, "shop", "gift")]
     assert r.osm_type == "N"
-    assert r.geometry == "SRID=4326;POINT(43.731031 7.422659)"
-    assert r.address == {"street": "Rue Basse", "country": "MC", "postcode": "98000",
-                         "housenumber": "14"}
+    assert r.geometry == "SRID=4326;POINT(12.250125 33.500375)"
+    assert r.address == {"street": "Gannet Row", "country": "QO", "postcode": "Q7 41",
+                         "housenumber": "206"}
     assert r.name is None and r.extratags is None and r.admin_level == 0
     assert places[(2, "amenity", "restaurant")].extratags == {"cuisine": "thai"}
     assert places[(13, "postal_code", "1")].address == {"postcode": "2"}
