@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from placeframe.functions.coordinates import point_ewkt
 from placeframe.functions.maps import add_last_wins_maps
 
-DOC_SCHEMA = "id variant, properties map<string,variant>, _corrupt_record string"
+DOC_SCHEMA = "array<struct<id:variant,properties:map<string,variant>>>"
+# Stands after each document in an array; it is only read if the text before it is one whole value.
+END_MARK = "end of document"
 # Strict JSON: no single quotes, NaN, leading zeros or comments.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -64,11 +65,14 @@ def member_status(kind: Column, member: Column, content: Column, corrupt: Column
 
 def parse_documents(members: DataFrame, content: str = "content") -> DataFrame:
     """Add ``_doc`` (parsed struct) and ``corrupt`` (not one valid JSON object)."""
-    doc = F.from_json(F.col(content).cast("string"), DOC_SCHEMA, JSON_OPTIONS)
-    return (members
-            .withColumn("_doc", doc)
-            .withColumn("corrupt", F.col("_doc").isNull()
-                        | F.col("_doc._corrupt_record").isNotNull()))
+    text = F.concat(F.lit("["), F.col(content).cast("string"), F.lit(f',{{"id":"{END_MARK}"}}]'))
+    parsed = F.from_json(text, DOC_SCHEMA, JSON_OPTIONS)
+    end = F.try_variant_get(F.col("_parsed")[1]["id"], "$", "string")
+    whole = (F.size("_parsed") == 2) & F.col("_parsed")[0].isNotNull() & (end == END_MARK)
+    return (members.withColumn("_parsed", parsed)
+            .withColumn("_doc", F.col("_parsed")[0])
+            .withColumn("corrupt", ~F.coalesce(whole, F.lit(False)))
+            .drop("_parsed"))
 
 
 def document_rows(members: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def test_a_whole_document(spark):
     assert r.preferred_names == {"eng": "Ostrel Quay", "eng_ca": "Ostrel Quay", "deu": "Ostrelkai"}
     assert r.variant_names == {"eng": "OQ"}
     assert r.country_code == "QO"
-    assert r.metadata == {"wof:country": "QO", "wof:name": "Ostrel Quay"}
+    assert r.metadata == {"iso:country": "QO", "wof:name": "Ostrel Quay"}
     ll = W.wof_records(docs, layout_latlong=True).first()
     assert (ll.latitude, ll.longitude) == (3.5, 7.5)
 
@@ -129,3 +129,11 @@ def test_features_and_quarantine(spark):
     q = {r.member: r.reason for r in W.quarantine(m).collect()}
     assert q == {"d/3.geojson": "malformed", "d/4.geojson": "empty", "d/5.GEOJSON": "name",
                  "d": "not a file", "l.geojson": "not a file", "d/7.geojson": "malformed"}
+
+
+def test_a_document_is_exactly_one_object(spark):
+    whole = ['{"id":1,"properties":{}}', ' {"id":1,"properties":{"b":1,"a":2,"b":3}} \n', '{"id":3,"properties":[1]}', "{}"]
+    broken = ['{"id":1,"properties":{}} trailing', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '[{"id":1}]', '{"id":1', "", "7", None]
+    rows = spark.createDataFrame([(t,) for t in whole + broken], "content string")
+    got = [(r.content, r.corrupt) for r in W.parse_documents(rows).select("content", "corrupt").collect()]
+    assert got == [(t, False) for t in whole] + [(t, True) for t in broken]
