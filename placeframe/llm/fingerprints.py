@@ -45,12 +45,10 @@ def fingerprint(text: str | None) -> str:
     """``root:tree``: the root in hexadecimal, then the leaves in order as six characters each, with
     ``.`` between paragraphs and ``/`` between sections. NULL counts as the empty text."""
     sections: list[list[str]] = [[]]
-    digests: list[bytes] = []
     root, section = hashlib.blake2b(digest_size=16), hashlib.blake2b(digest_size=16)
     for paragraph in (text or "").split("\n"):
         hashes = leaves(paragraph)
         digest = xxhash.xxh3_128_digest(b"".join(hashes))
-        digests.append(digest)
         section.update(digest)
         sections[-1].append("".join([base64.b64encode(h[:4], b"-_")[:CODE_CHARS].decode() for h in hashes]))
         if not paragraph or digest[0] % SECTION_PARAGRAPHS == 0:
