@@ -211,7 +211,8 @@ def similar_classes(docs: DataFrame, percent: int = PERCENT, *, id_col: str = "d
     first = full.groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("copies")).where("copies > 1")
     copies = staged(full.join(first, "digest").where("id != a").select("a", F.col("id").alias("b")), "copies")
 
-    keys = full.select("id", "n", F.explode("keys").alias("key"))
+    keys = full.select("id", "n", F.posexplode("keys").alias("place", "key")).select(
+        "id", "n", "key", (F.col("n") - F.col("place")).alias("rest"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = staged(keys.join(shared.select("key"), "key")
                     .join(copies.select(F.col("b").alias("id")), "id", "left_anti"), "shared")
@@ -234,6 +235,15 @@ def in_size(n, m, percent: int):
     return (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
 
+def enough_left(rest, others_rest, n, m, percent: int):
+    """Whether sets of n and m shingles can be alike if they have none in common before this one.
+
+    ``rest`` counts a set's shingles from this one on. A similar pair passes at the first shingle that
+    it shares, so nothing is lost; pairs that share a common passage and little else mostly fail.
+    """
+    return F.least(rest, others_rest) * (100 + percent) >= percent * (n + m)
+
+
 def drawn_pairs(members: DataFrame, draw: int, percent: int) -> DataFrame:
     """Each member with the one its tile draws, where both can be alike and aren't yet linked."""
     bands = members.withColumn("band", F.floor(F.log2("n") * 3 + draw / DRAWS))
@@ -249,10 +259,11 @@ def all_pairs(members: DataFrame, percent: int) -> DataFrame:
     width = np.log(100 / percent) if percent < 100 else 1.0
     one = members.withColumn("band", F.floor(F.log("n") / width))
     other = one.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"),
+                       F.col("rest").alias("others_rest"),
                        F.explode(F.array(F.col("band"), F.col("band") + 1, F.col("band") - 1)).alias("band"))
     return (one.join(other, ["key", "band"])
             .where((F.col("id") < F.col("b")) & (F.col("label") != F.col("other"))
-                   & in_size(F.col("n"), F.col("m"), percent))
+                   & enough_left(F.col("rest"), F.col("others_rest"), F.col("n"), F.col("m"), percent))
             .select(F.col("id").alias("a"), "b").distinct())
 
 
