@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeframe.llm.common import map_arrow, read_corpus_table, slices, space_words, staged
@@ -211,11 +211,13 @@ def similar_classes(docs: DataFrame, percent: int = PERCENT, *, id_col: str = "d
     first = full.groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("copies")).where("copies > 1")
     copies = staged(full.join(first, "digest").where("id != a").select("a", F.col("id").alias("b")), "copies")
 
-    keys = full.select("id", "n", F.posexplode("keys").alias("place", "key")).select(
-        "id", "n", "key", (F.col("n") - F.col("place")).alias("rest"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = staged(keys.join(shared.select("key"), "key")
-                    .join(copies.select(F.col("b").alias("id")), "id", "left_anti"), "shared")
+    keys = full.select("id", "n", F.xxhash64("digest").alias("set"), (F.col("n") - F.size("keys")).alias("others"),
+                       F.posexplode("keys").alias("place", "key"))
+    shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
+    shared = (keys.join(shared.select("key"), "key").join(copies.select(F.col("b").alias("id")), "id", "left_anti")
+              .select("id", "n", "key", (F.col("n") - F.col("place")).alias("rest"),
+                      (F.col("others") + F.count("*").over(Window.partitionBy("id"))).alias("most")))
+    shared = staged(shared, "shared")
 
     labels = relabelled(full.select("id", F.col("id").alias("label")).distinct(), copies)
     for draw in range(DRAWS + 1):
@@ -244,13 +246,23 @@ def enough_left(rest, others_rest, n, m, percent: int):
     return F.least(rest, others_rest) * (100 + percent) >= percent * (n + m)
 
 
+def enough_shared(most, others_most, n, m, percent: int):
+    """Whether sets of n and m shingles can be alike, given how many of each any other sets may hold.
+
+    ``most`` leaves out those of a set's first shingles that are among the first of no other set. Of two
+    sets, that whose first shingles end sooner has none of these in common with the other.
+    """
+    return F.greatest(most, others_most) * (100 + percent) >= percent * (n + m)
+
+
 def drawn_pairs(members: DataFrame, draw: int, percent: int) -> DataFrame:
     """Each member with the one its tile draws, where both can be alike and aren't yet linked."""
     bands = members.withColumn("band", F.floor(F.log2("n") * 3 + draw / DRAWS))
     lot = F.xxhash64("id", F.lit(draw))
-    drawn = bands.groupBy("key", "band").agg(F.min(F.struct(lot, "id", "n", "label")).alias("d"))
+    drawn = bands.groupBy("key", "band").agg(F.min(F.struct(lot, "id", "n", "most", "label")).alias("d"))
     return (bands.join(drawn, ["key", "band"])
-            .where((F.col("label") != F.col("d.label")) & in_size(F.col("n"), F.col("d.n"), percent))
+            .where((F.col("label") != F.col("d.label")) & in_size(F.col("n"), F.col("d.n"), percent)
+                   & enough_shared(F.col("most"), F.col("d.most"), F.col("n"), F.col("d.n"), percent))
             .select(F.least("id", "d.id").alias("a"), F.greatest("id", "d.id").alias("b")).distinct())
 
 
@@ -259,11 +271,12 @@ def all_pairs(members: DataFrame, percent: int) -> DataFrame:
     width = np.log(100 / percent) if percent < 100 else 1.0
     one = members.withColumn("band", F.floor(F.log("n") / width))
     other = one.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"),
-                       F.col("rest").alias("others_rest"),
+                       F.col("rest").alias("others_rest"), F.col("most").alias("others_most"),
                        F.explode(F.array(F.col("band"), F.col("band") + 1, F.col("band") - 1)).alias("band"))
     return (one.join(other, ["key", "band"])
             .where((F.col("id") < F.col("b")) & (F.col("label") != F.col("other"))
-                   & enough_left(F.col("rest"), F.col("others_rest"), F.col("n"), F.col("m"), percent))
+                   & enough_left(F.col("rest"), F.col("others_rest"), F.col("n"), F.col("m"), percent)
+                   & enough_shared(F.col("most"), F.col("others_most"), F.col("n"), F.col("m"), percent))
             .select(F.col("id").alias("a"), "b").distinct())
 
 
