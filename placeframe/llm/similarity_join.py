@@ -1,9 +1,11 @@
 """Joining documents whose sets of word shingles are alike (Jaccard similarity).
 
 Documents meet in tiles: those that share a rare shingle and lie in the same or in
-neighbouring bands of set size. Each set has a bitmap as wide as its band's sets need.
-Bits of one bitmap that the other lacks bound the overlap of two sets from above; only
-pairs that pass have their sorted shingles intersected.
+neighbouring bands of set size. Each set has two bitmaps. A short one goes into the tiles
+and holds the parity of its shingles by hash; each bit in which two of them differ stands for
+a shingle that only one set has. The other is as wide as its band's sets need. Bits of it that
+the other set's lacks bound the overlap from above again; only pairs that pass both have their
+sorted shingles intersected.
 
 Which shingles can bring a similar pair together follows from the prefix rule: in any
 fixed order of all shingles, two sets with similarity t share one among the first
@@ -32,6 +34,7 @@ PERCENT = 80  # least similarity of linked documents
 
 SKETCH_BITS = 17  # shingle counts are kept for so many bits of their hash
 ID_BITS = 22
+PARITY_LONGS = 4  # 64-bit words of the bitmaps that are compared in tiles
 DRAWS = 2  # rounds in which tiles link their members to a drawn one
 CACHED_WORDS = 500_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -80,6 +83,13 @@ def bitmap(values: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def parity(values: np.ndarray) -> np.ndarray:
+    """A short bitmap: whether an odd number of elements falls on each bit."""
+    width = 64 * PARITY_LONGS
+    odd = np.bincount((values & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view("<i8")
+
+
 def most_common(a: bytes, n: int, b: bytes, m: int) -> int:
     """An upper bound on the common elements of two sets of n and m elements, from their bitmaps."""
     one, other = int.from_bytes(a, "little"), int.from_bytes(b, "little")
@@ -115,7 +125,7 @@ def shingle_ranks(texts: DataFrame) -> np.ndarray:
 
 
 def described(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
-    """(id, n, digest, bits, keys) of each (id, text): set size, hash and bitmap, and its rarest shingles."""
+    """(id, n, digest, bits, parity, keys) of each (id, text): set size, hash, bitmaps and rarest shingles."""
     held = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,14 +136,18 @@ def described(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
                 values = shingles(text, hashes)
                 order = np.lexsort((values, ranks[(values >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
                 first = values[order[:prefix_size(len(values), percent)]] if len(values) else values
-                rows.append((len(values), xxhash.xxh3_128_digest(values.tobytes()), bitmap(values), first.view(np.int64)))
-            n, digest, bits, keys = zip(*rows)
+                rows.append((len(values), xxhash.xxh3_128_digest(values.tobytes()), bitmap(values), parity(values),
+                             first.view(np.int64)))
+            n, digest, bits, odd, keys = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(bits, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["id", "n", "digest", "bits", "keys"])
+                 pa.array(odd, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "n", "digest", "bits", "parity", "keys"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return map_arrow(docs, describe, f"id {kind}, n bigint, digest binary, bits binary, keys array<bigint>")
+    return map_arrow(docs, describe,
+                     f"id {kind}, n bigint, digest binary, bits binary, parity array<bigint>, "
+                      "keys array<bigint>")
 
 
 def wanted_rows(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -224,7 +238,7 @@ def similar_classes(docs: DataFrame, percent: int = PERCENT, *, id_col: str = "d
         members = shared.join(labels, "id")
         split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
         shared = staged(shared.join(split.where("low < high").select("key"), "key"), "shared")
-        members = shared.join(labels, "id")
+        members = shared.join(labels.join(full.select("id", "parity"), "id"), "id")
         pairs = staged(drawn_pairs(members, draw, percent) if draw < DRAWS else all_pairs(members, percent), "pairs")
         if not pairs.isEmpty():
             labels = relabelled(labels, verified(pairs, full, docs, percent))
@@ -255,14 +269,24 @@ def enough_shared(most, others_most, n, m, percent: int):
     return F.greatest(most, others_most) * (100 + percent) >= percent * (n + m)
 
 
+def few_differ(parity, others_parity, n, m, percent: int):
+    """Whether sets of n and m shingles can be alike, given their short bitmaps.
+
+    Each bit in which these differ stands for at least one shingle that only one of the sets has.
+    """
+    differ = sum(F.bit_count(parity[i].bitwiseXOR(others_parity[i])) for i in range(PARITY_LONGS))
+    return (n + m - differ) * (100 + percent) >= 2 * percent * (n + m)
+
+
 def drawn_pairs(members: DataFrame, draw: int, percent: int) -> DataFrame:
     """Each member with the one its tile draws, where both can be alike and aren't yet linked."""
     bands = members.withColumn("band", F.floor(F.log2("n") * 3 + draw / DRAWS))
     lot = F.xxhash64("id", F.lit(draw))
-    drawn = bands.groupBy("key", "band").agg(F.min(F.struct(lot, "id", "n", "most", "label")).alias("d"))
+    drawn = bands.groupBy("key", "band").agg(F.min(F.struct(lot, "id", "n", "most", "label", "parity")).alias("d"))
     return (bands.join(drawn, ["key", "band"])
             .where((F.col("label") != F.col("d.label")) & in_size(F.col("n"), F.col("d.n"), percent)
-                   & enough_shared(F.col("most"), F.col("d.most"), F.col("n"), F.col("d.n"), percent))
+                   & enough_shared(F.col("most"), F.col("d.most"), F.col("n"), F.col("d.n"), percent)
+                   & few_differ(F.col("parity"), F.col("d.parity"), F.col("n"), F.col("d.n"), percent))
             .select(F.least("id", "d.id").alias("a"), F.greatest("id", "d.id").alias("b")).distinct())
 
 
@@ -271,12 +295,13 @@ def all_pairs(members: DataFrame, percent: int) -> DataFrame:
     width = np.log(100 / percent) if percent < 100 else 1.0
     one = members.withColumn("band", F.floor(F.log("n") / width))
     other = one.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"),
-                       F.col("rest").alias("others_rest"), F.col("most").alias("others_most"),
+                       F.col("rest").alias("others_rest"), F.col("most").alias("others_most"), F.col("parity").alias("others_parity"),
                        F.explode(F.array(F.col("band"), F.col("band") + 1, F.col("band") - 1)).alias("band"))
     return (one.join(other, ["key", "band"])
             .where((F.col("id") < F.col("b")) & (F.col("label") != F.col("other"))
                    & enough_left(F.col("rest"), F.col("others_rest"), F.col("n"), F.col("m"), percent)
-                   & enough_shared(F.col("most"), F.col("others_most"), F.col("n"), F.col("m"), percent))
+                   & enough_shared(F.col("most"), F.col("others_most"), F.col("n"), F.col("m"), percent)
+                   & few_differ(F.col("parity"), F.col("others_parity"), F.col("n"), F.col("m"), percent))
             .select(F.col("id").alias("a"), "b").distinct())
 
 

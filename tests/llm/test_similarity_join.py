@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from placeframe.llm.common import space_words
 from placeframe.llm.components import connected
-from placeframe.llm.similarity_join import bitmap, most_common, similar_classes
+from placeframe.llm.similarity_join import bitmap, most_common, parity, similar_classes
 
 
 def by_hand(rows, percent):
@@ -71,3 +72,13 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100)] + [(200, i) for i in range(201, 260)] + [(300, 301), (301, 300), (5, 5)]
     got = {r.id: r.label for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(101)}, **{i: 200 for i in range(200, 260)}, 300: 300, 301: 300}
+
+
+def test_short_bitmaps_differ_in_no_more_bits_than_the_sets_in_elements():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 90, 4000):
+        one = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        other = np.unique(np.concatenate([one[size // 3:], rng.integers(0, 1 << 63, size // 4, np.uint64)]))
+        differ = sum(int(x).bit_count() for x in (parity(one) ^ parity(other)).view(np.uint64))
+        assert differ <= len(np.setxor1d(one, other))
+        assert not (parity(one) ^ parity(one)).any()
