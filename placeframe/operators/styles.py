@@ -109,16 +109,13 @@ DEFAULT_STYLE_SPEC = [
       "area"], {"": "extra"}),
 ]
 
-# A style collected to build an expression must stay configuration-sized.
-MAX_STYLE_ENTRIES = 50_000
-
 
 def parse_flags(text: str) -> int:
     """Flag bits of a comma-separated flag list (tokens are not trimmed).
 
-    Unknown tokens add nothing; ``skip`` anywhere makes the result 0.
+    Unknown and repeated tokens add nothing; ``skip`` anywhere makes the result 0.
     """
-    tokens = text.split(",")
+    tokens = set(text.split(","))
     if SKIP_TOKEN in tokens:
         return 0
     return sum(FLAG_BITS.get(t, 0) for t in tokens)
@@ -128,7 +125,7 @@ def flags_column(text: Column) -> Column:
     """Spark twin of :func:`parse_flags` for a column of flag lists."""
     tokens = F.split(text, ",", -1)
     total = F.aggregate(
-        tokens, F.lit(0),
+        F.array_distinct(tokens), F.lit(0),
         lambda acc, t: acc + F.coalesce(
             F.create_map(*[x for k, v in FLAG_BITS.items() for x in (F.lit(k), F.lit(v))])[t],
             F.lit(0)))
@@ -207,15 +204,16 @@ def key_matches(key: Column, patterns: list[str]) -> Column:
 
 
 def _value_flags(value: Column, values: dict[str, int]) -> Column:
+    """Flags of a value; values with equal flags are looked up together in one set."""
     default = values.get("", 0)
-    specific = {v: f for v, f in values.items() if v != ""}
-    if not specific:
-        return F.lit(default)
-    expr = None
-    for v, f in specific.items():
-        expr = (F.when(value == v, F.lit(f)) if expr is None
-                else expr.when(value == v, F.lit(f)))
-    return expr.otherwise(F.lit(default))
+    by_flags: dict[int, list[str]] = {}
+    for v, f in values.items():
+        if v != "" and f != default:
+            by_flags.setdefault(f, []).append(v)
+    expr = F
+    for f, same in by_flags.items():
+        expr = expr.when(value.isin(same), F.lit(f))
+    return expr.otherwise(F.lit(default)) if by_flags else F.lit(default)
 
 
 def classify_column(key: Column, value: Column, style: Style) -> Column:
@@ -264,8 +262,7 @@ def pattern_check(style_rules: DataFrame) -> DataFrame:
 def load_style(style_rules: DataFrame, style_id: str) -> Style:
     """Collect one named style from a style table into a :class:`Style`.
 
-    A style is configuration: its size is checked before it reaches the Spark
-    driver. A style with an invalid pattern, or a missing style, is refused.
+    A style is configuration that becomes part of the query plan. A style with an invalid pattern, or a missing style, is refused.
     """
     one = style_rules.where(F.col("style_id") == style_id)
     kinds = (one.select(F.explode("key_patterns").alias("pattern"))
@@ -275,13 +272,8 @@ def load_style(style_rules: DataFrame, style_id: str) -> Style:
         raise ValueError(f"style {style_id!r} holds invalid key patterns: "
                          f"{[r.pattern for r in kinds]!r}")
     entries = style_entries(one)
-    rows = entries.limit(MAX_STYLE_ENTRIES + 1).collect()
-    if len(rows) > MAX_STYLE_ENTRIES:
-        raise ValueError(f"style {style_id!r} is larger than {MAX_STYLE_ENTRIES} entries")
-    rule_rows = (one.dropDuplicates(["rule_no"]).select("rule_no", "key_patterns")
-                 .limit(MAX_STYLE_ENTRIES + 1).collect())
-    if len(rule_rows) > MAX_STYLE_ENTRIES:
-        raise ValueError(f"style {style_id!r} has more than {MAX_STYLE_ENTRIES} rules")
+    rows = entries.collect()
+    rule_rows = one.dropDuplicates(["rule_no"]).select("rule_no", "key_patterns").collect()
     if not rule_rows:
         raise ValueError(f"no style named {style_id!r}")
     by_rule: dict[int, Rule] = {}

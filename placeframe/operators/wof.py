@@ -322,10 +322,11 @@ def quarantine(members: DataFrame) -> DataFrame:
 def duplicate_features(records: DataFrame) -> DataFrame:
     """wof_ids held by more than one record, with count and sorted archives.
 
-    One shuffle: count and the archive set are combined map-side, so a hot id
-    moves one partial row per task, its size bounded by the distinct archives.
+    Records are first counted per id and archive, so the records of a hot id
+    spread over tasks and only its distinct archives are gathered in a list.
     """
-    return (records.groupBy("wof_id")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sort_array(F.collect_set("archive")).alias("archives"))
+    per_archive = records.groupBy("wof_id", "archive").agg(F.count(F.lit(1)).alias("n"))
+    return (per_archive.groupBy("wof_id")
+            .agg(F.sum("n").alias("n"),
+                 F.sort_array(F.collect_list("archive")).alias("archives"))
             .where(F.col("n") > 1))

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from placeframe.operators.nodes import CONTENT, file_support
 from placeframe.operators.places import node_coordinates, osm_places, place_columns
-from placeframe.operators.quality import PLACE_KEY, PLACE_NOT_NULL
+from placeframe.operators.quality import PLACE_KEY, lacks_required
 from placeframe.operators.styles import Style
 from placeframe.session import maybe_broadcast, remove_own_folder, scratch_path
 from placeframe.sinks.tables import clustered, table_exists, write_table
@@ -116,14 +116,14 @@ def load_osm_files(spark: SparkSession, path: str, table: str = PLACE_TABLE,
                    quarantine_table: str | None = None, style: Style | None = None,
                    axis_order: str = "lat_lon", create: bool = True,
                    append: bool = False, latlong: bool = False,
-                   tagged_only: bool = True) -> tuple[DataFrame, LoadMetrics]:
+                   tagged_only: bool = False) -> tuple[DataFrame, LoadMetrics]:
     """Load the nodes of the extract files under ``path`` into ``table``.
 
     Each file's header decides whether its nodes load (every required feature
     understood); otherwise the load is :func:`load_osm`'s. With ``tagged_only``
-    (the default) nodes without tags, which never yield a place and are most
-    nodes of real extracts, are dropped inside the decoding tasks before they
-    reach the JVM; the read and repeat counts then count tagged nodes only.
+    nodes without tags, which never yield a place and are most nodes of real
+    extracts, are dropped inside the decoding tasks before they reach the JVM;
+    the read and repeat counts then count tagged nodes only.
     """
     nodes = read_pbf(spark, path, entities="N", tagged_only=tagged_only)
     support = read_headers(spark, path).select("path", F.col("supported").alias("_ok"))
@@ -160,10 +160,7 @@ def load_flagged_nodes(spark: SparkSession, flagged: DataFrame, table: str = PLA
         # its measured size is known to be small, and otherwise keeps a shuffled
         # join whose skewed partitions it splits.
         marked = staged.join(refused_keys, PLACE_KEY, "left")
-        refused = F.col("_refused").isNotNull()
-        for column in PLACE_NOT_NULL:
-            if column in staged.columns:
-                refused = refused | F.col(column).isNull()
+        refused = F.col("_refused").isNotNull() | lacks_required(staged)
         obs_w, obs_q = Observation(), Observation()
         # Observed after the range exchange, whose sampling pass reads its input again.
         columns = place_columns(latlong)

@@ -11,7 +11,7 @@ last AS (SELECT * FROM entries QUALIFY i = max(i) OVER (PARTITION BY rule_no, va
 bits AS (
   SELECT rule_no, value,
          CASE WHEN list_contains(string_split(flags, ','), 'skip') THEN 0 ELSE
-           COALESCE(list_sum(list_transform(string_split(flags, ','), lambda t: CASE t
+           COALESCE(list_sum(list_transform(list_distinct(string_split(flags, ',')), lambda t: CASE t
              WHEN 'main' THEN 1 WHEN 'with_name' THEN 2 WHEN 'with_name_key' THEN 4
              WHEN 'fallback' THEN 8 WHEN 'operator' THEN 16 WHEN 'name' THEN 32
              WHEN 'ref' THEN 64 WHEN 'address' THEN 128 WHEN 'house' THEN 256

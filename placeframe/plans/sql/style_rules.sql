@@ -1,5 +1,5 @@
 -- One row per style, rule, distinct pattern and value (last entry of a repeated
--- value wins) with the summed flag bits of its comma-separated flag list.
+-- value wins) with the combined flag bits of its comma-separated flag list.
 WITH r AS (SELECT DISTINCT style_id, rule_no, key_patterns, value_flags FROM style_rules),
 e AS (
   SELECT style_id, rule_no, key_patterns, i, value_flags[i].value AS value,
@@ -13,7 +13,7 @@ bits AS (
   SELECT style_id, rule_no, value, string_split(flags, ',') AS toks FROM last)
 SELECT p.style_id, p.rule_no, p.pattern, b.value,
        CASE WHEN list_contains(b.toks, 'skip') THEN 0 ELSE
-         COALESCE(list_sum(list_transform(b.toks, lambda t: CASE t
+         COALESCE(list_sum(list_transform(list_distinct(b.toks), lambda t: CASE t
            WHEN 'main' THEN 1 WHEN 'with_name' THEN 2 WHEN 'with_name_key' THEN 4
            WHEN 'fallback' THEN 8 WHEN 'operator' THEN 16 WHEN 'name' THEN 32
            WHEN 'ref' THEN 64 WHEN 'address' THEN 128 WHEN 'house' THEN 256

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from fnmatch import fnmatchcase
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WILDCARDS = set("*?[")
+TASK_BYTES = 128 * 1024 * 1024
+RUNS_PER_TASK = 4  # more runs spread more evenly, fewer open files less often
 
 
 def _hidden(name: str) -> bool:
@@ -83,3 +86,16 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     if not found:
         raise FileNotFoundError(f"no input files under {path}")
     return sorted(found)
+
+
+def in_runs(index: DataFrame, offset: str, total_bytes: int, partitions: int | None = None) -> DataFrame:
+    """Rows of an index of file parts (``path`` and ``offset``), spread for reading.
+
+    There is a task for about ``TASK_BYTES`` of the files, and at least one for each core. Each
+    gets runs of neighbouring parts in file order, so it opens a file once per run.
+    """
+    tasks = partitions or max(index.sparkSession.sparkContext.defaultParallelism,
+                              -(-total_bytes // TASK_BYTES))
+    run_bytes = max(1, total_bytes // (RUNS_PER_TASK * tasks))
+    return (index.repartition(tasks, "path", F.floor(F.col(offset) / run_bytes))
+            .sortWithinPartitions("path", offset))

@@ -6,8 +6,9 @@ Reading is two distributed steps:
 
 1. ``block_index``: one task per file walks the block headers (seeking over
    block bodies) and emits one row per block with its offset and sizes.
-2. ``read_pbf``: the block rows are spread over tasks and each task decodes
-   its blocks with ``mapInArrow``; a single large file is decoded by many tasks.
+2. ``read_pbf``: the block rows are spread over tasks by bytes, in runs of
+   neighbouring blocks, and each task decodes its blocks with ``mapInArrow``;
+   a single large file is decoded by many tasks.
 
 Block checks follow the format: header < 64 KiB, stored block < 32 MiB,
 inflated size equal to ``raw_size``, codec raw or zlib, the first block an
@@ -18,15 +19,15 @@ from __future__ import annotations
 
 import struct
 import zlib
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placeframe.session import ship_package
 from placeframe.sources import protowire as pw
-from placeframe.sources.listing import list_files
+from placeframe.sources.listing import in_runs, list_files
 
 MAX_HEADER = 64 * 1024
 MAX_BLOB = 32 * 1024 * 1024
@@ -81,6 +82,24 @@ def open_input(path: str):
     return filesystem.open_input_file(inner)
 
 
+class HeldFile:
+    """Keeps the last file open, so that parts read in file order open it once."""
+
+    def __init__(self):
+        self.path = self.file = None
+
+    def read(self, path: str, offset: int, size: int) -> bytes:
+        if path != self.path:
+            self.close()
+            self.file, self.path = open_input(path), path
+        self.file.seek(offset)
+        return self.file.read(size)
+
+    def close(self) -> None:
+        if self.file is not None:
+            self.file.close()
+            self.path = self.file = None
+
 
 def walk_blocks(path: str):
     """Yield (block_no, offset, header_size, data_size, type) for every block.
@@ -121,11 +140,28 @@ def walk_blocks(path: str):
             block_no += 1
 
 
-def read_blob(path: str, offset: int, header_size: int, data_size: int) -> tuple[str, int, bytes]:
+def index_rows(path: str, first_only: bool = False, keep_errors: bool = False):
+    """Rows of ``INDEX_SCHEMA`` for the blocks of one file, or for its first block only.
+
+    With ``keep_errors`` a framing error ends the file's rows with one that states it.
+    """
+    block_no, end = 0, 0
+    try:
+        for block_no, offset, header_size, data_size, kind in walk_blocks(path):
+            yield path, block_no, offset, header_size, data_size, kind, None
+            if first_only:
+                return
+            block_no, end = block_no + 1, offset + 4 + header_size + data_size
+    except PbfError as error:
+        if not keep_errors:
+            raise
+        yield path, block_no, end, None, None, None, str(error).removeprefix(f"{path}: ")
+
+
+def read_blob(held: HeldFile, path: str, offset: int, header_size: int,
+              data_size: int) -> tuple[str, int, bytes]:
     """(codec, raw_size, inflated bytes) of the block at ``offset``."""
-    with open_input(path) as f:
-        f.seek(offset + 4 + header_size)
-        blob = f.read(data_size)
+    blob = held.read(path, offset + 4 + header_size, data_size)
     codec, raw_size, data = None, None, None
     for num, _wt, val in pw.fields(blob):
         if num == 2:
@@ -367,15 +403,17 @@ def file_list(spark: SparkSession, path: str) -> DataFrame:
             .select("path"))
 
 
-def block_index(spark: SparkSession, path: str) -> DataFrame:
-    """One row per block of every file: offset, sizes, type. A broken file fails the job."""
+def block_index(spark: SparkSession, path: str, first_only: bool = False,
+                keep_errors: bool = False) -> DataFrame:
+    """One row per block of every file: offset, sizes, type.
+
+    A broken file fails the job, or with ``keep_errors`` ends in a row that holds the error.
+    With ``first_only`` each file is read up to its first block.
+    """
     def index(batches):
         import pandas as pd
         for b in batches:
-            rows = []
-            for p in b["path"]:
-                for block_no, off, hs, ds, t in walk_blocks(p):
-                    rows.append((p, block_no, off, hs, ds, t, None))
+            rows = [row for p in b["path"] for row in index_rows(p, first_only, keep_errors)]
             yield pd.DataFrame(rows, columns=["path", "block_no", "offset", "header_size",
                                               "data_size", "type", "error"])
     files = file_list(spark, path)
@@ -392,10 +430,14 @@ def read_pbf(spark: SparkSession, path: str, entities=KINDS, tagged_only: bool =
     kinds = tuple(entities)
     if not kinds or any(k not in KINDS for k in kinds):
         raise ValueError(f"entities must be a non-empty subset of {KINDS}, not {entities!r}")
-    idx = block_index(spark, path)
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    total = sum(size for _, size in list_files(spark, path))
+    idx = in_runs(block_index(spark, path), "offset", total, partitions)
 
     def decode(batches):
+        with closing(HeldFile()) as held:
+            yield from decode_all(batches, held)
+
+    def decode_all(batches, held):
         for b in batches:
             t = b.to_pydict()
             for p, bn, off, hs, ds, ty in zip(t["path"], t["block_no"], t["offset"],
@@ -406,7 +448,7 @@ def read_pbf(spark: SparkSession, path: str, entities=KINDS, tagged_only: bool =
                     continue
                 if ty != "OSMData":
                     raise PbfError(f"{p}: block {bn} is {ty}, expected OSMData")
-                _c, _r, raw = read_blob(p, off, hs, ds)
+                _c, _r, raw = read_blob(held, p, off, hs, ds)
                 for body in decode_block(raw, kinds, tagged_only):
                     m = body.num_rows
                     if m:
@@ -414,19 +456,20 @@ def read_pbf(spark: SparkSession, path: str, entities=KINDS, tagged_only: bool =
                             [pa.array([p] * m, pa.string()), pa.array([bn] * m, pa.int32()),
                              *body.columns], schema=ENTITY_ARROW)
 
-    return idx.repartition(n).mapInArrow(decode, ENTITY_SCHEMA)
+    return idx.mapInArrow(decode, ENTITY_SCHEMA)
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
     """One row per file from its header block, with whether a loader accepts it."""
-    idx = block_index(spark, path).where(F.col("block_no") == 0)
+    idx = block_index(spark, path, first_only=True)
 
     def decode(batches):
         import pandas as pd
         for b in batches:
             rows = []
             for r in b.itertuples(index=False):
-                _c, _s, raw = read_blob(r.path, r.offset, r.header_size, r.data_size)
+                with closing(HeldFile()) as held:
+                    _c, _s, raw = read_blob(held, r.path, r.offset, r.header_size, r.data_size)
                 h = parse_header(raw)
                 bb = h["bbox"] or (None, None, None, None)
                 ts = (pd.Timestamp(h["replication_time"], unit="s", tz="UTC")
@@ -439,9 +482,10 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def audit_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """One row per readable block with type, codec, sizes and the reason a loader
-    would reject it (NULL when fine). Framing errors fail the job instead."""
-    idx = block_index(spark, path)
+    """One row per block with type, codec, sizes and the reason a loader would reject
+    it (NULL when fine). A file whose framing breaks off (truncated, or a header or
+    block above the format's limits) ends in a row with the reason and no sizes."""
+    idx = block_index(spark, path, keep_errors=True)
 
     def audit(batches):
         import pandas as pd
@@ -449,9 +493,12 @@ def audit_blocks(spark: SparkSession, path: str) -> DataFrame:
             rows = []
             for r in b.itertuples(index=False):
                 reason, codec, raw_size = None, None, None
+                if isinstance(r.error, str):
+                    rows.append((r.path, r.block_no, r.offset, None, None, None, None, None, r.error))
+                    continue
                 with open_input(r.path) as f:
-                    f.seek(r.offset + 4 + r.header_size)
-                    blob = f.read(r.data_size)
+                    f.seek(r.offset + 4 + int(r.header_size))
+                    blob = f.read(int(r.data_size))
                 for num, _wt, val in pw.fields(blob):
                     if num == 2:
                         raw_size = val

@@ -3,18 +3,21 @@
 Tar is read header to header, so archives are indexed first: one task per
 archive walks the member headers (seeking over contents) and emits one row per
 member with its kind, data offset and size. Content reads are then spread over
-tasks by member, so one large archive is read by many tasks.
+tasks by bytes, in runs of neighbouring members, so one large archive is read by
+many tasks and each opens it once per run.
 """
 
 from __future__ import annotations
 
 import tarfile
+from contextlib import closing
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeframe.sources.pbf import file_list, open_input
+from placeframe.sources.listing import in_runs, list_files
+from placeframe.sources.pbf import HeldFile, file_list, open_input
 
 DOCUMENT_SUFFIX = "geojson"
 # Largest chunk a Python worker hands to Spark at once, so an archive with
@@ -55,6 +58,7 @@ def member_index(spark: SparkSession, path: str) -> DataFrame:
             with open_input(p) as fh:
                 with tarfile.open(fileobj=fh, mode="r:") as tf:
                     for info in tf:
+                        tf.members.clear()  # else the headers of all members stay in memory
                         yield (p, info.name, _kind(info), info.offset_data, info.size), 64
 
     def index(batches):
@@ -64,20 +68,19 @@ def member_index(spark: SparkSession, path: str) -> DataFrame:
     return file_list(spark, path).mapInPandas(index, INDEX_SCHEMA)
 
 
-def read_members(index: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Content bytes of the indexed members, spread over ``partitions`` tasks."""
-    def rows(b):
+def read_members(index: DataFrame, partitions: int | None = None,
+                 total_bytes: int = 0) -> DataFrame:
+    """Content bytes of the indexed members, spread over tasks by the archives' ``total_bytes``."""
+    def rows(b, held):
         for r in b.itertuples(index=False):
-            with open_input(r.path) as fh:
-                fh.seek(r.data_offset)
-                data = fh.read(r.size)
+            data = held.read(r.path, r.data_offset, r.size)
             yield (r.path, r.member, data), len(data)
 
     def read(batches):
-        for b in batches:
-            yield from _chunks(rows(b), ["path", "member", "content"])
-    n = partitions or max(1, index.sparkSession.sparkContext.defaultParallelism)
-    return index.repartition(n).mapInPandas(read, CONTENT_SCHEMA)
+        with closing(HeldFile()) as held:
+            for b in batches:
+                yield from _chunks(rows(b, held), ["path", "member", "content"])
+    return in_runs(index, "data_offset", total_bytes, partitions).mapInPandas(read, CONTENT_SCHEMA)
 
 
 def read_tar_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -85,4 +88,4 @@ def read_tar_documents(spark: SparkSession, path: str) -> DataFrame:
     idx = member_index(spark, path)
     docs = idx.where((F.col("kind") == "file") & F.col("member").endswith(DOCUMENT_SUFFIX)
                      & (F.col("size") > 0))
-    return read_members(docs)
+    return read_members(docs, total_bytes=sum(size for _, size in list_files(spark, path)))

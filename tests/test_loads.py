@@ -187,3 +187,11 @@ def test_record_append_keeps_stored_rows_and_ids(spark, folder):
     new_ids = [r[0] for r in final - stored]
     assert new_ids and min(new_ids) > max(r[0] for r in stored)
     assert table.count() == table.select("id").distinct().count()
+
+
+def test_key_violations_list_each_row_with_a_null(spark):
+    from placeframe.operators.quality import key_violations
+    rows = [(1, "N", "p", "shop", "a")] * 2 + [(2, "N", None, "shop", "a")] * 3 + [(None, "N", "p", "shop", "a")]
+    places = spark.createDataFrame(rows, "osm_id long, osm_type string, geometry string, class string, type string")
+    got = sorted((r.osm_id or 0, r.reason, r.n) for r in key_violations(places).collect())
+    assert got == [(0, "null", 1), (1, "duplicate key", 2), (2, "duplicate key", 3)] + [(2, "null", 1)] * 3

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from placeframe.sources import pbf as PBF
+from placeframe.sources.listing import in_runs
 from placeframe.sources import protowire as pw
 
 
@@ -154,3 +155,42 @@ def test_entity_filter(spark):
     assert {r.osm_type for r in PBF.read_pbf(spark, folder, entities="N").collect()} == {"N"}
     with pytest.raises(ValueError):
         PBF.read_pbf(spark, folder, entities="")
+
+
+def test_audit_reports_broken_framing_and_goes_on(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _, whole = sample_file(folder, "ok.osm.pbf")
+    header = frame("OSMHeader", fb(4, b"OsmSchema-V0.6"), False)
+    large = fb(1, b"OSMData") + fv(3, 32 * 1024 * 1024)
+    broken = {"cut": header + b"\0\0", "header": header + struct.pack(">I", 64 * 1024),
+              "block": header + struct.pack(">I", len(large)) + large}
+    for name, data in broken.items():
+        with open(f"{folder}/{name}.osm.pbf", "wb") as fh:
+            fh.write(data)
+    rows = PBF.audit_blocks(spark, folder).collect()
+    bad = {os.path.basename(r.path).split(".")[0]: r for r in rows if r.reason}
+    assert {k: (r.block_no, r.offset, r.data_size) for k, r in bad.items()} == {
+        k: (1, len(header), None) for k in broken}
+    assert "truncated" in bad["cut"].reason
+    assert "header of 65536 bytes" in bad["header"].reason
+    assert "block of 33554432 bytes" in bad["block"].reason
+    assert sum(r.path.endswith("ok.osm.pbf") for r in rows) == 4
+
+
+def test_neighbouring_parts_are_read_with_one_open(monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path, data = sample_file(folder)
+    opened = []
+    real = PBF.open_input
+    monkeypatch.setattr(PBF, "open_input", lambda p: opened.append(p) or real(p))
+    held = PBF.HeldFile()
+    assert b"".join(held.read(path, at, 10) for at in range(0, 60, 10)) == data[:60]
+    held.close()
+    assert opened == [path]
+
+
+def test_tasks_follow_the_size_of_the_files(spark):
+    index = spark.range(1000).selectExpr("'a' as path", "id * 1000000 as offset")
+    runs = in_runs(index, "offset", 10**9 * 5)
+    assert runs.rdd.getNumPartitions() == 38
+    assert runs.count() == 1000

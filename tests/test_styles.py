@@ -88,3 +88,23 @@ def test_invalid_style_refused(spark):
     entries = {(r.style_id, r.pattern, r.value, r.flags)
                for r in S.style_entries(rules).collect()}
     assert ("good", "name", "x", 2048) in entries and len(entries) == 4
+
+
+def test_repeated_flags_count_once(spark):
+    from placeframe.operators.styles import flags_column, parse_flags
+    assert parse_flags("main,main,name") == 33
+    row = spark.sql("select 'main,main,name' as f").select(flags_column(F.col("f")).alias("n")).first()
+    assert row.n == 33
+
+
+def test_a_style_of_many_entries_classifies(spark):
+    from placeframe.operators.styles import classify_column, load_style
+    rules = spark.range(1).selectExpr(
+        "'large' as style_id", "1 as rule_no", "array('shop') as key_patterns",
+        "transform(sequence(1, 3000), i -> struct(concat('v', i) as value, "
+        "if(i % 2 = 0, 'main', 'extra') as flags)) as value_flags")
+    style = load_style(rules, "large")
+    tags = spark.createDataFrame([("shop", "v2999"), ("shop", "v3000"), ("shop", "w"), ("x", "v1")],
+                                 "key string, value string")
+    got = [r[0] for r in tags.select(classify_column(F.col("key"), F.col("value"), style)).collect()]
+    assert got == [2048, 1, 0, 0]
