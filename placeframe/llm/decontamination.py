@@ -164,7 +164,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     first = next(blocks, [])
     found = scanned(docs.select(*columns), text_col, first, window, into)
     more = [scanned(docs.select(F.col(text_col).alias("text")).distinct(), "text", block, window, "p")
-            .where("p.n_hit > 0") for block in blocks]
+            .where("p.longest > 0") for block in blocks]
     if not more:
         return found
     rest = more[0]

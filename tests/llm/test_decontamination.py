@@ -21,6 +21,13 @@ def by_hand(text, items, window):
     return len(words), sorted(hit), sorted(found)
 
 
+def longest_by_hand(text, items):
+    """The most words in a row that the text shares with an item."""
+    runs = lambda words: {tuple(words[a:b]) for a in range(len(words)) for b in range(a + 1, min(len(words), a + 12) + 1)}
+    shared = runs(alnum_words(text)) & {r for _, item in items for r in runs(alnum_words(item))}
+    return max(map(len, shared), default=0)
+
+
 def random_rows(seed):
     rng = random.Random(seed)
     text = lambda n: " ".join(rng.choice(["a", "b", "C", "dé"]) for _ in range(n))
@@ -44,6 +51,16 @@ def test_passages_equal_a_search_by_hand(spark):
             hit = [w for s in p.spans for w in range(s.start, s.end)]
             assert (p.n_words, hit, p["items"]) == by_hand(text, items, 4)
             assert p.n_hit == len(hit)
+            assert p.longest == longest_by_hand(text, items)
+
+
+def test_longest_run_does_not_depend_on_blocks(spark):
+    """No document has a whole window of an item."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(8))) for i in range(12)]
+    docs = [(i, " ".join(f"w{i}x{k}" for k in range(3))) for i in range(12)]
+    found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                          spark.createDataFrame(items, "item_id long, text string"), 4, block_words=100)
+    assert {(r.passages.n_hit, r.passages.longest) for r in found.collect()} == {(0, 3)}
 
 
 def test_removal_cuts_passages_and_drops_covered_documents(spark):
