@@ -42,3 +42,10 @@ def point_ewkt(lat: Column, lon: Column, axis_order: str = "lat_lon") -> Column:
         raise ValueError(f"axis_order must be 'lat_lon' or 'lon_lat', not {axis_order!r}")
     return F.concat(F.lit("SRID=4326;POINT("), six_decimals(first), F.lit(" "),
                     six_decimals(second), F.lit(")"))
+
+
+def point_degrees(geometry: Column) -> tuple[Column, Column]:
+    """Latitude and longitude of latitude-first point text; NULL for anything else."""
+    inside = F.regexp_extract(geometry, r"POINT\((\S+) (\S+)\)", 0)
+    numbers = F.split(F.regexp_replace(inside, r"POINT\(|\)", ""), " ")
+    return tuple(F.try_element_at(numbers, F.lit(i)).try_cast("double") for i in (1, 2))

@@ -19,6 +19,7 @@ from placeframe.operators import regions as R
 from placeframe.operators import styles as S
 from placeframe.operators import wof as W
 from placeframe.operators.arrivals import before_median
+from placeframe.operators.directory import match_records, nearest_settlements
 from placeframe.operators.nodes import distinct_nodes, file_support
 from placeframe.operators.quality import key_violations
 from placeframe.operators.refs import relation_member_refs, way_node_refs
@@ -381,3 +382,15 @@ def read_lines(spark: SparkSession, path: str, id_name: str) -> DataFrame:
     t = spark.read.text(path)
     return t.select(F.split_part(F.col("value"), F.lit("|"), F.lit(1)).cast("bigint")
                     .alias(id_name), F.col("value").alias("line"))
+
+
+# ---- completing the stored directories ---------------------------------------
+
+def settlement_of_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the place table, then find the nearest named settlement of every other place."""
+    return nearest_settlements(load_places(spark, folder))
+
+
+def places_of_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both directories, then link every place record to the nearest place that shares a name."""
+    return match_records(load_records(spark, folder), load_places(spark, folder))
