@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeframe.session import remove_own_folder, scratch_path
+from placeframe.session import WorkFolder
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -85,26 +85,20 @@ def nearest_sites(points: DataFrame, sites: DataFrame, by: list[str] | None = No
     share of all places, are divided by cells, so no task receives all sites of a key.
     """
     by = list(by or [])
-    spark = points.sparkSession
-    folder = scratch_path(spark, "nearest")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
+    work = WorkFolder(points.sparkSession, "nearest")
     site = F.struct("id", "lat", "lon")
     places = with_axes(sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
                        .groupBy(*by, "lat", "lon").agg(F.min("id").alias("id")))
     found = with_axes(points)
     if by:
         sizes = places.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        sized = stored(places.join(sizes, by), "sites")
+        sized = work.store(places.join(sizes, by), "sites")
         few = (sized.where(F.col("_n") <= CELL_SITES).groupBy(*by)
                .agg(F.collect_list(site).alias("_few")))
         found = found.join(few, by, "left")
         places = sized.where(F.col("_n") > CELL_SITES)
     else:
-        places = stored(places, "sites")
+        places = work.store(places, "sites")
         found = found.withColumn("_few", F.lit(None).cast(NO_SITES))
 
     whole = F.lit(0).cast("bigint")
@@ -112,7 +106,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, by: list[str] | None = No
     wanted = points.select(*by, "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     if by:
         wanted = wanted.join(places.select(*by).distinct(), by, "left_semi")
-    wanted = stored(with_axes(wanted.distinct()), "points")
+    wanted = work.store(with_axes(wanted.distinct()), "points")
 
     def crowded() -> bool:
         held = places.groupBy(*by, cell(level)).agg(F.count(F.lit(1)).alias("n"))
@@ -125,8 +119,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, by: list[str] | None = No
         pairs = (pairs.join(inner["p"], [*by, "p"]).join(inner["s"], [*by, "s"])
                  .select(*by, F.col("p_in").alias("p"), F.col("s_in").alias("s")))
         apart = [F.abs(a - b) for a, b in zip(cell_axes(F.col("p")), cell_axes(F.col("s")))]
-        pairs = stored(within_reach(pairs, by, squares([F.greatest(d - 1, F.lit(0)) for d in apart]),
-                                    squares([d + 1 for d in apart])), f"level-{finer}")
+        pairs = work.store(within_reach(pairs, by, squares([F.greatest(d - 1, F.lit(0)) for d in apart]),
+                                        squares([d + 1 for d in apart])), f"level-{finer}")
         level = finer
 
     side = 1 / 2**level
@@ -135,9 +129,9 @@ def nearest_sites(points: DataFrame, sites: DataFrame, by: list[str] | None = No
     across = [F.greatest(F.abs(F.col(a) - lo), F.abs(F.col(a) - lo - side)) for lo, a in zip(low, AXES)]
     candidates = within_reach(pairs.join(places.withColumn("s", cell(level)), [*by, "s"]),
                               by, squares(outside), squares(across))
-    many = stored(candidates.groupBy(*by, "p").agg(F.collect_list(site).alias("_many")), "candidates")
+    many = work.store(candidates.groupBy(*by, "p").agg(F.collect_list(site).alias("_many")), "candidates")
     for name in ("points", *(f"level-{n}" for n in range(STEP, level + 1, STEP))):
-        remove_own_folder(spark, f"{folder}/{name}")
+        work.remove(name)
     found = found.withColumn("p", cell(level)).join(many, [*by, "p"], "left")
     best = F.array_min(F.transform(F.coalesce("_few", "_many"), lambda s: F.struct(
         distance_km(F.col("lat"), F.col("lon"), s["lat"], s["lon"]).alias("km"), s["id"].alias("id"))))

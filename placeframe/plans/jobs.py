@@ -25,6 +25,7 @@ from placeframe.operators.quality import key_violations
 from placeframe.operators.refs import relation_member_refs, way_node_refs
 from placeframe.operators.tags import tag_classify, tag_pattern_filter
 from placeframe.plans.load_osm import CLUSTER_COLUMNS, load_osm
+from placeframe.plans.load_shapes import load_shapes
 from placeframe.plans.load_wof import load_wof
 from placeframe.session import warehouse_root
 from placeframe.sinks.copy_lines import place_lines, record_lines
@@ -323,6 +324,13 @@ def load_places_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("place_quarantine")
 
 
+def load_ways_and_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """Create a stored place table of every way and relation; return it."""
+    table, _m = load_shapes(spark, *(read_table(spark, folder, name) for name in (
+        "osm_nodes", "osm_ways", "osm_relations", "extract_files")))
+    return table
+
+
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts observed during one place-table load."""
     _t, m = load_osm(spark, read_table(spark, folder, "osm_nodes"),

@@ -45,6 +45,8 @@ from placeframe.sources.pbf import read_headers, read_pbf
 
 PLACE_TABLE = "place"
 CLUSTER_COLUMNS = ["osm_type", "osm_id"]
+
+
 @dataclass
 class LoadMetrics:
     rows_read: int = 0
@@ -66,7 +68,7 @@ def accepted_nodes(nodes: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _stage_places(spark: SparkSession, flagged: DataFrame, style: Style | None,
-                  axis_order: str, latlong: bool) -> tuple[str, dict]:
+                  axis_order: str, latlong: bool) -> tuple[str, LoadMetrics]:
     """Stage the place rows of supported, distinct nodes; ``flagged`` holds nodes
     (raw or decoded coordinates) with a ``_supported`` column."""
     obs_in, obs_ok, obs_distinct = Observation(), Observation(), Observation()
@@ -82,11 +84,10 @@ def _stage_places(spark: SparkSession, flagged: DataFrame, style: Style | None,
     path = scratch_path(spark, "place-stage")
     osm_places(distinct, style, axis_order, latlong).write.mode("errorifexists").parquet(path)
     read = obs_in.get
-    counts = {"rows_read": read.get("read", 0) or 0,
-              "rows_rejected": read.get("rejected", 0) or 0,
-              "rows_repeated": (obs_ok.get.get("accepted", 0) or 0)
-              - (obs_distinct.get.get("distinct", 0) or 0)}
-    return path, counts
+    return path, LoadMetrics(
+        rows_read=read.get("read", 0) or 0,
+        rows_rejected=read.get("rejected", 0) or 0,
+        rows_repeated=(obs_ok.get.get("accepted", 0) or 0) - (obs_distinct.get.get("distinct", 0) or 0))
 
 
 def stored_clashes(spark: SparkSession, staged: DataFrame, table: str) -> DataFrame:
@@ -139,16 +140,26 @@ def load_flagged_nodes(spark: SparkSession, flagged: DataFrame, table: str = PLA
                        append: bool = False, latlong: bool = False
                        ) -> tuple[DataFrame, LoadMetrics]:
     """The load itself, over nodes carrying a ``_supported`` flag."""
+    path, metrics = _stage_places(spark, flagged, style, axis_order, latlong)
+    try:
+        store_places(spark, spark.read.parquet(path), metrics, table, quarantine_table, create, append, latlong)
+    finally:
+        remove_own_folder(spark, path)
+    return spark.table(table), metrics
+
+
+def store_places(spark: SparkSession, staged: DataFrame, metrics: LoadMetrics, table: str,
+                 quarantine_table: str | None = None, create: bool = True, append: bool = False,
+                 latlong: bool = False) -> None:
+    """Write staged place rows to ``table`` and those that break its rules to the quarantine.
+
+    ``staged`` must be a written table, as it is read several times. Rows written
+    and quarantined are added to ``metrics``.
+    """
     quarantine_table = quarantine_table or f"{table}_quarantine"
-    metrics = LoadMetrics()
-    path, counts = _stage_places(spark, flagged, style, axis_order, latlong)
-    metrics.rows_read = counts["rows_read"]
-    metrics.rows_rejected = counts["rows_rejected"]
-    metrics.rows_repeated = counts["rows_repeated"]
     appending = append or not create
     refused_path = scratch_path(spark, "refused-keys")
     try:
-        staged = spark.read.parquet(path)
         refused_keys = (staged.groupBy(*PLACE_KEY).agg(F.count(F.lit(1)).alias("_n"))
                         .where(F.col("_n") > 1).select(*PLACE_KEY))
         if appending and table_exists(spark, table):
@@ -168,11 +179,10 @@ def load_flagged_nodes(spark: SparkSession, flagged: DataFrame, table: str = PLA
                          CLUSTER_COLUMNS).observe(obs_w, F.count(F.lit(1)).alias("n"))
         bad = marked.where(refused).select(*columns).observe(
             obs_q, F.count(F.lit(1)).alias("n"))
-        write_table(good, table, create=not appending, append=appending)
+        # The table comes last: an append that fails before it can be repeated.
         write_table(bad, quarantine_table, create=not appending, append=appending)
-        metrics.places_written = obs_w.get.get("n", 0) or 0
-        metrics.places_quarantined = obs_q.get.get("n", 0) or 0
+        write_table(good, table, create=not appending, append=appending)
+        metrics.places_written += obs_w.get.get("n", 0) or 0
+        metrics.places_quarantined += obs_q.get.get("n", 0) or 0
     finally:
-        remove_own_folder(spark, path)
         remove_own_folder(spark, refused_path)
-    return spark.table(table), metrics

@@ -56,6 +56,23 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+class WorkFolder:
+    """A fresh folder below the checkpoint root for the intermediate tables of one job."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = scratch_path(spark, name)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written and read back, which cuts its lineage on shared storage."""
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def remove(self, name: str | None = None) -> None:
+        """Delete one stored table, or the whole folder."""
+        remove_own_folder(self.spark, f"{self.path}/{name}" if name else self.path)
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
