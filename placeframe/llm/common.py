@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placeframe.session import scratch_path, ship_package
 
@@ -38,10 +39,20 @@ def fold(key: str, folds: int) -> Column:
 
 
 def map_arrow(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-              schema: str) -> DataFrame:
-    """``mapInArrow`` with this package made importable on the executors."""
+              schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with this package made importable on the executors.
+
+    ``mapInArrow`` cannot find columns with a dot in their name, so these travel under other names.
+    """
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    names = df.columns
+    if not any("." in name for name in names):
+        return df.mapInArrow(function, schema)
+
+    def renamed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch.rename_columns(names) for batch in batches)
+
+    return df.toDF(*(f"column{i}" for i in range(len(names)))).mapInArrow(renamed, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
