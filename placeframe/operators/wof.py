@@ -75,6 +75,15 @@ def parse_documents(members: DataFrame, content: str = "content") -> DataFrame:
             .drop("_parsed"))
 
 
+def load_documents(members: DataFrame) -> DataFrame:
+    """Parsed document members with ``_status``: 'malformed', or NULL if the document loads.
+
+    Folders, links, other names and empty members are no documents and are left out.
+    """
+    documents = members.where(is_document_member(F.col("member_kind"), F.col("member"), F.col("content")))
+    return parse_documents(documents).withColumn("_status", F.when(F.col("corrupt"), F.lit("malformed")))
+
+
 def document_rows(members: DataFrame) -> DataFrame:
     """Members a load uses: regular ``*geojson`` files with valid JSON, repeats kept."""
     sel = members.where(is_document_member(F.col("member_kind"), F.col("member"),

@@ -61,3 +61,23 @@ def update_places(spark: SparkSession, places: DataFrame, changes: DataFrame, ta
     """Store ``places`` as an updatable table and apply ``changes`` to it."""
     create_parted_table(places, table, "osm_id", parts)
     return apply_changes(spark, changes, table)
+
+
+def place_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What an update did to a place table: one row per key that was added, removed or changed.
+
+    ``change`` says which; the other columns hold the row as it is afterwards, or NULL if it was
+    removed. Maps are alike if they hold the same entries in any order.
+    """
+    content = [c for c in place_columns() if c not in PLACE_KEY]
+    maps = {f.name for f in after.schema if f.dataType.typeName() == "map"}
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        same = F.struct(*(F.array_sort(F.map_entries(c)).alias(c) if c in maps else F.col(c) for c in content))
+        return df.select(*PLACE_KEY, F.struct(*content).alias(name), same.alias(f"{name}_same"))
+
+    both = rows(before, "old").join(rows(after, "new"), PLACE_KEY, "full")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old_same").eqNullSafe(F.col("new_same")), "changed"))
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*PLACE_KEY, "change", *(F.col(f"new.{c}").alias(c) for c in content)))

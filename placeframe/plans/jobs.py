@@ -346,6 +346,12 @@ def load_records(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def load_records_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the place-record table; return the documents it refused, with the reason."""
+    load_wof(spark, members_of(spark, folder))
+    return spark.table("planet_data_quarantine")
+
+
 def load_records_append(spark: SparkSession, folder: str) -> DataFrame:
     """Build the place-record table from members that arrived before the median
     arrival time, then append the later ones with ids above the stored maximum."""

@@ -2,7 +2,7 @@
 
 import os
 
-from placeframe.plans.changes import CHANGES, apply_changes
+from placeframe.plans.changes import CHANGES, apply_changes, place_differences
 from placeframe.sinks.tables import create_parted_table
 
 PLACE = ("osm_id bigint, osm_type string, geometry string, class string, type string, admin_level smallint, "
@@ -46,3 +46,14 @@ def test_only_touched_parts_are_rewritten(spark):
     assert stored(spark, "parts_test") == [(i, "N", "place", "old") for i in (0, 1, 3)]
     after = part_files(spark, "parts_test")
     assert len([f for f in before if after.get(f) == before[f]]) == 3
+
+
+def test_differences(spark):
+    def places(*rows):
+        return spark.createDataFrame([(i, "N", "p", "place", t, 0, name, None, None) for i, t, name in rows], PLACE)
+
+    before = places((1, "a", {"x": "1", "y": "2"}), (2, "a", None), (3, "a", None), (4, "a", {"x": "1"}))
+    after = places((1, "a", {"y": "2", "x": "1"}), (2, "b", None), (4, "a", None), (5, "a", None))
+    got = sorted((r.osm_id, r.change, r.type) for r in place_differences(before, after).collect())
+    assert got == [(2, "changed", "b"), (3, "removed", None), (4, "changed", "a"), (5, "added", "a")]
+    assert place_differences(before, before).isEmpty()
