@@ -9,10 +9,12 @@ sorted shingles intersected.
 
 Which shingles can bring a similar pair together follows from the prefix rule: in any
 fixed order of all shingles, two sets with similarity t share one among the first
-n - ceil(t * n) + 1 of each. The order puts rare shingles first, so common passages
-bring few documents together. Large groups of near copies would still make all pairs of
-their members. So tiles first link their members to a few drawn ones, and only members
-of different components found that way are then compared pair by pair.
+n - ceil(t * n) + 1 of each. The order puts the half of all shingles with the smaller hashes
+first, and of these the rare ones, by exact counts over all sets. So a passage that many
+documents share brings them together only where it makes up most of their text, at any size
+of the corpus. Large groups of near copies would still make all pairs of their members. So tiles
+first link their members to a few drawn ones, and only members of different components found
+that way are then compared pair by pair.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from placeframe.llm.components import relabelled
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity of linked documents
 
-SKETCH_BITS = 17  # shingle counts are kept for so many bits of their hash
+SALTS = 16  # parts that the rows of one set of shingles are dealt to
 ID_BITS = 22
 PARITY_LONGS = 4  # 64-bit words of the bitmaps that are compared in tiles
 DRAWS = 2  # rounds in which tiles link their members to a drawn one
@@ -108,36 +110,21 @@ def alike(common: int, n: int, m: int, percent: int) -> bool:
     return 100 * common >= percent * (n + m - common)
 
 
-def shingle_ranks(texts: DataFrame) -> np.ndarray:
-    """How often shingles with the same first hash bits occur, over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in slices(batches):
-            found = np.concatenate([shingles(t, hashes) for t in batch.column(0).to_pylist()])
-            total += np.bincount((found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"place": used, "n": total[used]})
-
-    ranks = np.zeros(1 << SKETCH_BITS, np.int64)
-    rows = map_arrow(texts, count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    ranks[rows.place.to_numpy(np.int64)] = rows.n
-    return ranks
-
-
-def described(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
-    """(id, n, digest, bits, parity, keys) of each (id, text): set size, hash, bitmaps and rarest shingles."""
-    held = docs.sparkSession.sparkContext.broadcast(ranks)
+def described(docs: DataFrame, percent: int) -> DataFrame:
+    """(id, n, digest, bits, parity, keys) of each (id, text): set size, hash, bitmaps and the first shingles.
 
+    These are all shingles of the smaller half of the hashes, which are not negative as signed numbers,
+    and the next ones where fewer than the prefix rule needs lie there.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ranks = WordHashes(), held.value
+        hashes = WordHashes()
         for batch in slices(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 values = shingles(text, hashes)
-                order = np.lexsort((values, ranks[(values >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
-                first = values[order[:prefix_size(len(values), percent)]] if len(values) else values
+                first = max(int(np.searchsorted(values, np.uint64(1 << 63))), prefix_size(len(values), percent))
                 rows.append((len(values), xxhash.xxh3_128_digest(values.tobytes()), bitmap(values), parity(values),
-                             first.view(np.int64)))
+                             values[:first].view(np.int64)))
             n, digest, bits, odd, keys = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(bits, pa.binary()),
@@ -147,7 +134,37 @@ def described(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     return map_arrow(docs, describe,
                      f"id {kind}, n bigint, digest binary, bits binary, parity array<bigint>, "
-                      "keys array<bigint>")
+                     "keys array<bigint>")
+
+
+def exact_copies(sets: DataFrame) -> DataFrame:
+    """(a, b): every row b whose set another row has too, with the smallest id that has it.
+
+    A set that very many rows have is dealt to several tasks.
+    """
+    first = (sets.groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("copies")).where("copies > 1")
+             .select("digest", "a", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = sets.select("digest", F.col("id").alias("b"), F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"))
+    return salted.join(first, ["digest", "salt"]).where("a != b").select("a", "b")
+
+
+def first_shared(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, n, key, rest, most): the shingles by which each set can meet others, the rarest first.
+
+    ``rest`` is how many shingles a set has from this one on, ``most`` how many of them other sets may hold.
+    """
+    keys = sets.select("id", F.explode("keys").alias("key"))
+    counts = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    of_set = Window.partitionBy("id")
+    # Shingles of one set only come first in the order, but bring nothing together.
+    single = F.col("counted") - F.count(F.when(F.col("key") >= 0, 1)).over(of_set)
+    in_order = of_set.orderBy(F.col("key") < 0, F.when(F.col("key") >= 0, F.col("sets")), "key")
+    counted = sets.select("id", "n", F.size(F.filter("keys", lambda key: key >= 0)).alias("counted"))
+    return (keys.join(counts, "key").join(counted, "id")
+            .select("id", "n", "key", single.alias("single"), F.row_number().over(in_order).alias("place"))
+            .select("id", "n", "key", (F.col("n") - F.col("single") - F.col("place") + 1).alias("rest"),
+                    (F.col("n") - F.col("single")).alias("most"))
+            .where(100 * F.col("rest") >= percent * F.col("n")))
 
 
 def wanted_rows(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -219,19 +236,11 @@ def similar_classes(docs: DataFrame, percent: int = PERCENT, *, id_col: str = "d
     an id share its links.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = staged(described(docs, shingle_ranks(docs.select("text")), percent), "sets")
+    sets = staged(described(docs, percent), "sets")
     full = sets.where("n > 0 and id is not null")
-
-    first = full.groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("copies")).where("copies > 1")
-    copies = staged(full.join(first, "digest").where("id != a").select("a", F.col("id").alias("b")), "copies")
-
-    keys = full.select("id", "n", F.xxhash64("digest").alias("set"), (F.col("n") - F.size("keys")).alias("others"),
-                       F.posexplode("keys").alias("place", "key"))
-    shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
-    shared = (keys.join(shared.select("key"), "key").join(copies.select(F.col("b").alias("id")), "id", "left_anti")
-              .select("id", "n", "key", (F.col("n") - F.col("place")).alias("rest"),
-                      (F.col("others") + F.count("*").over(Window.partitionBy("id"))).alias("most")))
-    shared = staged(shared, "shared")
+    copies = staged(exact_copies(full), "copies")
+    different = full.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
+    shared = staged(first_shared(different, percent), "shared")
 
     labels = relabelled(full.select("id", F.col("id").alias("label")).distinct(), copies)
     for draw in range(DRAWS + 1):
@@ -261,12 +270,11 @@ def enough_left(rest, others_rest, n, m, percent: int):
 
 
 def enough_shared(most, others_most, n, m, percent: int):
-    """Whether sets of n and m shingles can be alike, given how many of each any other sets may hold.
+    """Whether sets of n and m shingles can be alike, given how many of each other sets may hold.
 
-    ``most`` leaves out those of a set's first shingles that are among the first of no other set. Of two
-    sets, that whose first shingles end sooner has none of these in common with the other.
+    ``most`` leaves out those that are known to be in no other set.
     """
-    return F.greatest(most, others_most) * (100 + percent) >= percent * (n + m)
+    return F.least(most, others_most) * (100 + percent) >= percent * (n + m)
 
 
 def few_differ(parity, others_parity, n, m, percent: int):
