@@ -19,7 +19,7 @@ that way are then compared pair by pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,7 @@ PERCENT = 80  # least similarity of linked documents
 
 SALTS = 16  # parts that the rows of one set of shingles are dealt to
 ID_BITS = 22
-PARITY_LONGS = 4  # 64-bit words of the bitmaps that are compared in tiles
+PARITY_LONGS = 16  # 64-bit words of the bitmaps that are compared in tiles
 DRAWS = 2  # rounds in which tiles link their members to a drawn one
 CACHED_WORDS = 500_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -110,6 +110,12 @@ def alike(common: int, n: int, m: int, percent: int) -> bool:
     return 100 * common >= percent * (n + m - common)
 
 
+def lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """A column with an array of 64-bit integers in each row."""
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).astype(np.int64)))
+
+
 def described(docs: DataFrame, percent: int) -> DataFrame:
     """(id, n, digest, bits, parity, keys) of each (id, text): set size, hash, bitmaps and the first shingles.
 
@@ -128,7 +134,7 @@ def described(docs: DataFrame, percent: int) -> DataFrame:
             n, digest, bits, odd, keys = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(bits, pa.binary()),
-                 pa.array(odd, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
+                 lists(odd), lists(keys)],
                 ["id", "n", "digest", "bits", "parity", "keys"])
 
     kind = docs.schema["id"].dataType.simpleString()
