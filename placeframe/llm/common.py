@@ -23,6 +23,16 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of a table, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer than the name of any column."""
+    return name + "_" * max(map(len, df.columns))
+
+
 def alnum_words(text: str | None) -> list[bytes]:
     """Words of ASCII letters, digits and non-ASCII characters, A-Z in lower case, as UTF-8."""
     return (text or "").encode().translate(ALNUM_WORDS).split()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placeframe.llm.common import alnum_words, map_arrow, read_corpus_table, slices
+from placeframe.llm.common import alnum_words, columns_of, map_arrow, read_corpus_table, slices, unused_name
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
@@ -155,11 +155,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     found, sorted as text; ``longest``, the longest run of words shared with any item.
 
     NULL and empty texts have no words and no hits; items without words are never found; an item
-    with a NULL id counts under the empty text. A column already named ``into`` is replaced.
+    with a NULL id counts under the empty text. A column already named ``into``, in any case, is replaced.
     Benchmarks of more than about ``block_words`` words are searched in blocks, one automaton of
     bounded size at a time; what the blocks find is then merged by text.
     """
-    columns = [c for c in docs.columns if c != into]
+    columns = [c for c, name in zip(columns_of(docs), docs.columns) if name.lower() != into.lower()]
     blocks = item_blocks(items, item_col, item_text_col, block_words)
     first = next(blocks, [])
     found = scanned(docs.select(*columns), text_col, first, window, into)
@@ -237,7 +237,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
     than ``max_coverage`` lie in them is dropped whole. ``length_col``, where the table has it, is
     set to the new length of a changed text. Documents without passages stay as they are.
     """
-    into = "passages " + max(docs.columns, key=len)
+    into = unused_name(docs, "passages")
     found = find_passages(docs, items, window, text_col=text_col, into=into, **options)
     kept = found.where(F.col(into).n_hit <= max_coverage * F.col(into).n_words)
     at = kept.columns.index(text_col)
@@ -255,7 +255,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
     if length_col in docs.columns:
         length = F.length(text_col).cast(docs.schema[length_col].dataType)
         out = out.withColumn(length_col, F.when(F.col(into).n_hit > 0, length).otherwise(F.col(length_col)))
-    return out.select(*docs.columns)
+    return out.select(*columns_of(docs))
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placeframe.llm.common import fold, map_arrow, read_corpus_table, slices, staged
+from placeframe.llm.common import columns_of, fold, map_arrow, read_corpus_table, slices, staged, unused_name
 from placeframe.llm.training import labelled_sample
 
 # The classifier is fitted on at most this many labelled documents.
@@ -247,7 +247,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` that the classifier does not reject."""
+    """The rows of ``docs`` that the classifier does not reject. NULL and empty texts are judged like others."""
     model = fit_on_labels(docs, read_corpus_table(spark, folder, "labels"))
-    into = "quality " + max(docs.columns, key=len)
-    return score_quality(docs, model, into).where(F.col(f"`{into}`") >= KEPT_SCORE).select(*docs.columns)
+    into = unused_name(docs, "quality")
+    return score_quality(docs, model, into).where(F.col(into) >= KEPT_SCORE).select(*columns_of(docs))

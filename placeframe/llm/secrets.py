@@ -13,14 +13,16 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placeframe.llm.common import map_arrow, read_corpus_table, slices
+from placeframe.llm.common import columns_of, map_arrow, read_corpus_table, slices, unused_name
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 MIN_RANDOM_CHARS = 20
@@ -80,13 +82,16 @@ class SecretFinder:
     def random(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Strings that the vocabulary spells poorly, outside the spans already known."""
         found = []
+        starts = [a for a, _, _ in known]
+        ends = list(accumulate((b for _, _, b in known), max))  # the furthest end up to each start
         for m in CANDIDATE.finditer(text):
             string = m[0]
             if not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
                 continue
             if IDENTIFIER.fullmatch(string) or DIGEST_NAME.search(text, max(0, m.start() - 16), m.start()):
                 continue
-            if any(a < m.end() and m.start() < b for a, _, b in known):
+            before = bisect_left(starts, m.end())
+            if before and ends[before - 1] > m.start():
                 continue
             if len(string) <= self.limit * len(self.encoding.encode_ordinary(string)):
                 found.append((m.start(), 3, m.end()))
@@ -99,21 +104,21 @@ class SecretFinder:
 
 def scan_texts(docs: DataFrame, ranks_path: str, function, into: str, kind: pa.DataType, ddl: str,
                text_col: str, **options) -> DataFrame:
-    """``docs`` with ``function(finder, text)`` as column ``into``, replacing one of that name."""
+    """``docs`` with ``function(finder, text)`` as column ``into``, replacing one of that name in any case."""
     with open(ranks_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
     at = docs.columns.index(text_col)
+    place = next((i for i, name in enumerate(docs.columns) if name.lower() == into.lower()), len(docs.columns))
+    replaced = lambda columns, column: [*columns[:place], column, *columns[place + 1:]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = SecretFinder(load_encoding(ranks.value), **options)
         for batch in slices(batches):
             column = pa.array([function(finder, t) for t in batch.column(at).to_pylist()], kind)
-            columns = {**{n: batch.column(i) for i, n in enumerate(batch.schema.names)}, into: column}
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            yield pa.RecordBatch.from_arrays(replaced(batch.columns, column), replaced(batch.schema.names, into))
 
-    fields = {f.name: f for f in docs.schema.fields}
-    fields[into] = T.StructField(into, T.StructType.fromDDL(f"x {ddl}")["x"].dataType)
-    return map_arrow(docs, run, T.StructType(list(fields.values())))
+    field = T.StructField(into, T.StructType.fromDDL(f"x {ddl}")["x"].dataType)
+    return map_arrow(docs, run, T.StructType(replaced(docs.schema.fields, field)))
 
 
 def find_secrets(docs: DataFrame, ranks_path: str, *, text_col: str = "text", into: str = "secrets",
@@ -122,7 +127,7 @@ def find_secrets(docs: DataFrame, ranks_path: str, *, text_col: str = "text", in
 
     Kinds are ``assign``, ``access``, ``hex`` and, for strings of at least 20 characters that the
     vocabulary spells with at most ``max_chars_per_token`` characters a token, ``random``. NULL and
-    empty texts have none. A column already named ``into`` is replaced, all others stay.
+    empty texts have none. A column already named ``into``, in any case, is replaced, all others stay.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     return scan_texts(
@@ -145,19 +150,19 @@ def mask_secrets(docs: DataFrame, ranks_path: str, *, text_col: str = "text",
                  length_col: str | None = "n_chars") -> DataFrame:
     """``docs`` with every secret in the texts replaced by ``[SECRET]``.
 
-    No document is dropped and texts without secrets stay as they are. ``length_col``, where the
+    No document is dropped; NULL and empty texts and those without secrets stay as they are. ``length_col``, where the
     table has it, is set to the new length of a changed text.
     """
     def mask(finder: SecretFinder, text: str | None) -> str | None:
         return masked(text, spans) if (spans := finder(text)) else None
 
-    into = "masked " + max(docs.columns, key=len)
+    into = unused_name(docs, "masked")
     out = scan_texts(docs, ranks_path, mask, into, pa.string(), "string", text_col)
-    new = F.col(f"`{into}`")
+    new = F.col(into)
     if length_col in docs.columns:
         length = F.length(new).cast(docs.schema[length_col].dataType)
         out = out.withColumn(length_col, F.when(new.isNotNull(), length).otherwise(F.col(length_col)))
-    return out.withColumn(text_col, F.coalesce(new, F.col(text_col))).select(*docs.columns)
+    return out.withColumn(text_col, F.coalesce(new, F.col(text_col))).select(*columns_of(docs))
 
 
 def ranks_file() -> str:

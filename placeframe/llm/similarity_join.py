@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placeframe.llm.common import map_arrow, read_corpus_table, slices, space_words, staged
+from placeframe.llm.common import columns_of, map_arrow, read_corpus_table, slices, space_words, staged
 from placeframe.llm.components import relabelled
 
 SHINGLE_WORDS = 5
@@ -325,6 +325,9 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each class of near copies."""
+    """``docs`` with one document, the one with the smallest id, of each class of near copies.
+
+    Documents with NULL or empty texts or NULL ids are like no other and stay.
+    """
     classes = similar_classes(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(classes, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(classes, "doc_id", "left_anti").select(*columns_of(docs))

@@ -82,3 +82,12 @@ def test_empty_tables(spark):
     assert find_passages(docs, bench).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert find_passages(one, bench).first().passages.n_words == 2
+
+
+def test_columns_with_clashing_and_dotted_names(spark):
+    docs = spark.createDataFrame([("one two three four", 1, 2)], "text string, Passages int, `a.b` int")
+    items = spark.createDataFrame([("x", "two three"), ("y", "four")], "item_id string, text string")
+    for block_words in (1, 1000):
+        found = find_passages(docs, items, block_words=block_words)
+        assert found.columns == ["text", "a.b", "passages"] and found.first().passages.n_hit == 3
+    assert [tuple(r) for r in remove_passages(docs, items, max_coverage=1.0).collect()] == [("one ", 1, 2)]

@@ -57,3 +57,24 @@ def test_tables_with_odd_rows(spark):
             assert r.text == 'x [SECRET]" é' and r.n_chars == len(r.text) and r.secrets == "a"
     assert {tuple(r) for r in out if r.doc_id != 1} == {tuple(r) for r in rows[2:]}
     assert mask_secrets(docs.limit(0), RANKS).count() == 0
+
+
+def test_random_strings_beside_very_many_secrets():
+    find = finder()
+    find.random("", [])
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    for _ in range(100):
+        text = " ".join("".join(rng.choice(letters) for _ in range(24)) for _ in range(8))
+        known = sorted((a, 0, a + rng.randint(1, 60)) for a in rng.choices(range(len(text)), k=rng.randint(0, 5)))
+        alone = [s for s in find.random(text, []) if not any(a < s[2] and s[0] < b for a, _, b in known)]
+        assert find.random(text, known) == alone
+    line = "token=abcdefgh12345678 q7Xz9Kp2Vb4Tn8Lw3Rm6 "
+    assert len(find(line * 20_000)) == 40_000
+
+
+def test_columns_with_clashing_and_dotted_names(spark):
+    docs = spark.createDataFrame([("password=hunter2hunter2", 1, 2)], "text string, Secrets int, `a.b` int")
+    found = find_secrets(docs, RANKS)
+    assert found.columns == ["text", "secrets", "a.b"] and len(found.first().secrets) == 1
+    assert [tuple(r) for r in mask_secrets(docs, RANKS).collect()] == [("[SECRET]", 1, 2)]
