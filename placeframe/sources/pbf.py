@@ -320,9 +320,9 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.
                     if n2 == 1:
                         nid = pw.zigzag(v2)
                     elif n2 == 2:
-                        keys = pw.packed_varints(v2).tolist()
+                        keys = pw.varint_list(v2)
                     elif n2 == 3:
-                        vals = pw.packed_varints(v2).tolist()
+                        vals = pw.varint_list(v2)
                     elif n2 == 8:
                         lat = pw.zigzag(v2)
                     elif n2 == 9:
@@ -349,11 +349,11 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.
                     if n2 == 1:
                         wid = pw.as_int64(v2)
                     elif n2 == 2:
-                        keys = pw.packed_varints(v2).tolist()
+                        keys = pw.varint_list(v2)
                     elif n2 == 3:
-                        vals = pw.packed_varints(v2).tolist()
+                        vals = pw.varint_list(v2)
                     elif n2 == 8:
-                        refs = np.cumsum(pw.packed_sint64(v2)).tolist()
+                        refs = pw.running_sums(v2)
                 add("W", wid, None, None, keys, vals, refs, None, None)
             elif num == 4 and "R" in kinds:
                 rid, keys, vals, roles, mids, types = 0, [], [], [], [], []
@@ -361,15 +361,15 @@ def decode_block(buf: bytes, kinds=KINDS, tagged_only: bool = False) -> list[pa.
                     if n2 == 1:
                         rid = pw.as_int64(v2)
                     elif n2 == 2:
-                        keys = pw.packed_varints(v2).tolist()
+                        keys = pw.varint_list(v2)
                     elif n2 == 3:
-                        vals = pw.packed_varints(v2).tolist()
+                        vals = pw.varint_list(v2)
                     elif n2 == 8:
-                        roles = pw.packed_varints(v2).tolist()
+                        roles = pw.varint_list(v2)
                     elif n2 == 9:
-                        mids = np.cumsum(pw.packed_sint64(v2)).tolist()
+                        mids = pw.running_sums(v2)
                     elif n2 == 10:
-                        types = pw.packed_varints(v2).tolist()
+                        types = pw.varint_list(v2)
                 members = [{"id": m, "kind": KINDS[t], "role": strings[r]}
                            for m, t, r in zip(mids, types, roles)]
                 add("R", rid, None, None, keys, vals, None, members, None)

@@ -70,6 +70,18 @@ def test_packed_varints():
         0, -1, 1, -300]
 
 
+def test_short_packed_fields_read_as_long_ones():
+    values = [0, 1, 127, 128, 300, 2**31, 2**62, 5]
+    packed = b"".join(vi(v) for v in values)
+    assert pw.varint_list(packed) == pw.packed_varints(packed).tolist() == values
+    ids = [12, 7, 7_000_000_000, -3]
+    steps = b"".join(vi(zz(b - a)) for a, b in zip([0, *ids], ids))
+    assert pw.running_sums(steps) == np.cumsum(pw.packed_sint64(steps)).tolist() == ids
+    assert pw.varint_list(b"") == []
+    with pytest.raises(ValueError, match="truncated"):
+        pw.varint_list(b"\x05\x80")
+
+
 def test_read_entities(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sample_file(folder)
