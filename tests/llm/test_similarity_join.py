@@ -7,7 +7,7 @@ import pytest
 
 from placeframe.llm.common import space_words
 from placeframe.llm.components import connected
-from placeframe.llm.similarity_join import bitmap, most_common, parity, similar_classes
+from placeframe.llm.similarity_join import bitmap, first_shared, most_common, parity, similar_classes
 
 
 def by_hand(rows, percent):
@@ -82,3 +82,11 @@ def test_short_bitmaps_differ_in_no_more_bits_than_the_sets_in_elements():
         differ = sum(int(x).bit_count() for x in (parity(one) ^ parity(other)).view(np.uint64))
         assert differ <= len(np.setxor1d(one, other))
         assert not (parity(one) ^ parity(one)).any()
+
+
+def test_shingles_are_counted_where_they_meet(spark, capsys):
+    sets = spark.createDataFrame([(1, 4, [5, 6, 7, -8]), (2, 4, [5, 6, 7, -8]), (3, 1, [6])], "id long, n long, keys array<long>")
+    shared = first_shared(sets, 80)
+    assert {(r.id, r.key) for r in shared.collect()} == {(1, 5), (2, 5), (3, 6)}
+    shared.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(key") == 1
