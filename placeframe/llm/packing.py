@@ -50,8 +50,6 @@ class TokenIds:
     and remembered; texts with two spaces in a row are encoded whole.
     """
 
-    loaded: dict[str, TokenIds] = {}
-
     def __init__(self, vocabulary: str):
         import tiktoken
 
@@ -65,14 +63,6 @@ class TokenIds:
         self.special = set(special)
         self.words: dict[str, bytes] = {}
 
-    @classmethod
-    def of_worker(cls, vocabulary: str) -> TokenIds:
-        """One instance per Python worker, kept with its remembered words for later tasks."""
-        digest = f"{len(vocabulary)}-{zlib.crc32(vocabulary.encode())}"
-        if digest not in cls.loaded:
-            cls.loaded[digest] = cls(vocabulary)
-        return cls.loaded[digest]
-
     def whole(self, text: str) -> bytes:
         ids = self.encoding.encode(text, allowed_special=self.special)
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -102,7 +92,8 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE
     end = struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, task = TokenIds.of_worker(vocabulary.value), TaskContext.get().partitionId()
+        # Made anew for each task, as Python workers live on and would hold its memory during other jobs.
+        ids_of, task = TokenIds(vocabulary.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in slices(batches):
             rows = []
